@@ -1,0 +1,116 @@
+"""Stateful per-key operators on streams, for order-dependent results Spark has no operator for.
+
+Analytic windows such as `row_number` are rejected on streams, so running sums and count windows
+keep their own per-key state with `applyInPandasWithState`. State never expires (no event time is
+involved) and lives in the query's checkpoint, so a restarted query resumes exactly.
+
+Order: micro-batches follow the source's arrival order, and within a batch a key's rows are sorted
+by the `order` columns. All of a key's pandas chunks of one batch are joined before sorting.
+A batch's rows of one key form one group, so a micro-batch must be bounded (`maxFilesPerTrigger`
+or the trigger interval), which keeps even the hottest key's group small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _joined(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if order:
+        pdf = pdf.sort_values(list(order), kind="stable", ignore_index=True)
+    return pdf
+
+
+def running_sum_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                       out: str = "total") -> DataFrame:
+    """Every input row plus `out`, the running sum of `value` of its key; nulls add 0.
+
+    State per key: the total so far. Output mode is append: one row per input row.
+    """
+    schema = StructType(df.schema.fields + [StructField(out, LongType())])
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        pdf = _joined(pdfs, order)
+        totals = pdf[value].fillna(0).astype("int64").cumsum() + before
+        pdf[out] = totals
+        if len(pdf):
+            state.update((int(totals.iloc[-1]),))
+        yield pdf
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        step, schema, "total long", "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_stream(df: DataFrame, keys: Sequence[str], out: str = "cnt") -> DataFrame:
+    """(keys..., out) per input row: how many rows of its key came up to and including it.
+
+    Every row adds 1, so no order is needed. State per key: the count so far.
+    """
+    schema = StructType([df.schema[k] for k in keys] + [StructField(out, LongType())])
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        rows = sum(len(p) for p in pdfs)
+        state.update((before + rows,))
+        counts = np.arange(before + 1, before + rows + 1, dtype="int64")
+        cols = {k: [key[i]] * rows for i, k in enumerate(keys)}
+        cols[out] = counts
+        yield pd.DataFrame(cols)
+
+    return df.select(*keys).groupBy(*keys).applyInPandasWithState(
+        step, schema, "count long", "append", GroupStateTimeout.NoTimeout)
+
+
+def count_window_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str,
+                        size: int = 250, slide: int = 150, out: str = "total") -> DataFrame:
+    """(keys..., firing, out): per-key sliding count windows over a stream.
+
+    The n-th row of a key fires when n is a multiple of `slide`, summing the key's last
+    min(n, size) values (nulls add 0). State per key: its row count and its last `size` values.
+    """
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be positive")
+    v = F.col(value) if isinstance(value, str) else value
+    x = df.select(*keys, *order, v.cast("long").alias("_v"))
+    schema = StructType([df.schema[k] for k in keys]
+                        + [StructField("firing", LongType()), StructField(out, LongType())])
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen, tail = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        pdf = _joined(pdfs, order)
+        values = np.concatenate([np.asarray(tail, dtype="int64"),
+                                 pdf["_v"].fillna(0).to_numpy(dtype="int64")])
+        prefix = np.concatenate([[0], np.cumsum(values)])
+        start = seen - len(tail)  # rank of the key's row just before values[0]
+        first = (seen // slide + 1) * slide
+        ranks = np.arange(first, seen + len(pdf) + 1, slide, dtype="int64")
+        ends = ranks - start
+        begins = np.maximum(ranks - size, start) - start
+        totals = prefix[ends] - prefix[begins]
+        state.update((seen + len(pdf), values[-size:].tolist()))
+        cols = {k: [key[i]] * len(ranks) for i, k in enumerate(keys)}
+        cols["firing"] = ranks // slide
+        cols[out] = totals
+        yield pd.DataFrame(cols)
+
+    return x.groupBy(*keys).applyInPandasWithState(
+        step, schema, "seen long, tail array<long>", "append", GroupStateTimeout.NoTimeout)
+
+
+def with_ingestion_time(df: DataFrame, column: str = "ts") -> DataFrame:
+    """Stamps each row with the time it entered the job, as its event time.
+
+    Spark takes one clock reading per micro-batch, so rows of one batch share a stamp; a source's
+    own intake time (the rate source's `timestamp`) is finer where there is one.
+    """
+    return df.withColumn(column, F.current_timestamp())
+
