@@ -30,7 +30,9 @@ def split_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...
     Empty text gives no rows; an empty line between two endings is a row with line ''. Text is kept
     exactly as it is.
     """
-    exploded = files.select(*keep, F.posexplode(lines_of(content, breaks)).alias("_pos", "line"))
+    # The array is built in a projection so the text is split once, not once per use in the CASE.
+    arrays = files.select(*keep, lines_of(content, breaks).alias("_lines"))
+    exploded = arrays.select(*keep, F.posexplode("_lines").alias("_pos", "line"))
     return exploded.select(*keep, (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
@@ -40,8 +42,11 @@ def tokenize(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("fil
     Splitting yields an empty piece only at the very start or end of a line, so a token's place is
     its array index, less one when the line starts with a separator.
     """
-    pieces = lines.select(*keep, F.posexplode(word_pieces(line)).alias("_pos", "word"),
-                          (F.element_at(word_pieces(line), 1) == "").cast("int").alias("_lead"))
+    # The split and the leading-separator flag are computed once per line, before the explode;
+    # an expression beside a generator would run again for every token of the line.
+    split = lines.select(*keep, word_pieces(line).alias("_pieces"))
+    flagged = split.select(*keep, (F.element_at("_pieces", 1) == "").cast("int").alias("_lead"), "_pieces")
+    pieces = flagged.select(*keep, "_lead", F.posexplode("_pieces").alias("_pos", "word"))
     return pieces.where(F.col("word") != "").select(
         *keep, (F.col("_pos") + 1 - F.col("_lead")).cast("int").alias("pos"), "word")
 
