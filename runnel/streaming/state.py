@@ -12,15 +12,21 @@ or the trigger interval), which keeps even the hottest key's group small.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+# The per-key functions below run in Python workers, which need not have this package installed:
+# pickling this module by value ships its code along with each function.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _joined(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     pdf = pd.concat(list(pdfs), ignore_index=True)
