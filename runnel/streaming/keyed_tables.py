@@ -1,0 +1,136 @@
+"""Per-key stream state kept as a table, for running sums and count windows at scale.
+
+`applyInPandasWithState` calls Python once per key and micro-batch, about a millisecond each, which
+a stream touching millions of keys per batch cannot afford. Here every micro-batch is processed
+with built-in DataFrame operators inside `foreachBatch`:
+
+* the state is a Parquet table, one version per batch (see `runnel.streaming.upsert`): running
+  totals per key, or a key's last `size` values with their ranks for count windows;
+* the batch's rows are ranked and summed per key, offset by the previous state, and written to
+  `<output>/batch=N` with dynamic partition overwrite;
+* the new state version N is derived from version N-1 only.
+
+A batch replayed after a failure reads the same state version and rewrites the same output
+partition and state version, so the result is exactly-once. Batches are processed in arrival
+order, and within a batch rows are ordered by the `order` columns. Keys compare as a struct, so a
+null key is a group of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from runnel.operators.keyed import Level, ordered_prefix
+from runnel.streaming.upsert import read_table, write_version
+
+BatchFunction = Callable[[DataFrame, int], None]
+
+
+def _write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
+
+
+def read_batches(spark: SparkSession, output: str) -> DataFrame:
+    """All rows written by a batch function so far, without the batch column."""
+    return spark.read.parquet(output).drop("batch")
+
+
+def running_sum_batches(keys: Sequence[str], order: Sequence[str], value: str, output: str, state: str,
+                        out: str = "total", levels: Sequence[Level] = ()) -> BatchFunction:
+    """A `foreachBatch` function appending every row with the running sum of `value` of its key.
+
+    State: one total per key. Nulls add 0. `levels` blocks the per-batch prefix sums as in
+    `runnel.operators.keyed`, for batches in which one key is very large.
+    """
+    keys = list(keys)
+    written: list[int] = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            before = read_table(spark, state, before=batch_id)
+            local = ordered_prefix(batch, keys, order, value, levels).withColumn("_key", F.struct(*keys))
+            sums = (batch.groupBy(F.struct(*keys).alias("_key"))
+                    .agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("_sum")))
+            if before is None:
+                rows = local.withColumn(out, F.col("_p"))
+                totals = sums.select("_key", F.col("_sum").alias("total"))
+            else:
+                prior = before.select("_key", F.col("total").alias("_before"))
+                rows = local.join(prior, "_key", "left").withColumn(
+                    out, F.col("_p") + F.coalesce(F.col("_before"), F.lit(0)))
+                changed = sums.join(prior, "_key", "left").select(
+                    "_key", (F.col("_sum") + F.coalesce(F.col("_before"), F.lit(0))).alias("total"))
+                totals = before.join(changed.select("_key"), "_key", "left_anti").unionByName(changed)
+            _write_batch(rows.select(*batch.columns, out), output, batch_id)
+            write_version(totals, state, batch_id, written)
+        finally:
+            batch.unpersist()
+
+    return step
+
+
+def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str, output: str, state: str,
+                         size: int = 250, slide: int = 150, out: str = "total") -> BatchFunction:
+    """A `foreachBatch` function appending (keys..., firing, out) for every count-window firing.
+
+    The n-th row of a key fires when n is a multiple of `slide`, summing the key's last min(n, size)
+    values (nulls add 0). State: each key's last `size` values with their ranks; the highest rank is
+    the key's row count. The firing sum is a difference of prefix sums over the kept values and the
+    batch's rows, which meet in a small aggregate as in `runnel.operators.keyed.count_window_sum`.
+    """
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be positive")
+    keys = list(keys)
+    written: list[int] = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = read_table(spark, state, before=batch_id)
+        x = batch.select(F.struct(*keys).alias("_key"), *order,
+                         F.coalesce(F.col(value).cast("long"), F.lit(0)).alias("v"))
+        ranked = x.withColumn("_r", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
+        if before is None:
+            new = ranked.select("_key", F.col("_r").cast("long").alias("rank"), "v")
+            combined = new.withColumn("_new", F.lit(True))
+        else:
+            touched = x.select("_key").distinct()
+            kept = before.join(touched, "_key", "left_semi")
+            seen = kept.groupBy("_key").agg(F.max("rank").alias("_seen"))
+            new = ranked.join(seen, "_key", "left").select(
+                "_key", (F.coalesce(F.col("_seen"), F.lit(0)) + F.col("_r")).cast("long").alias("rank"), "v")
+            combined = new.withColumn("_new", F.lit(True)).unionByName(
+                kept.select("_key", "rank", "v").withColumn("_new", F.lit(False)))
+        by_key = Window.partitionBy("_key")
+        p = (combined
+             .withColumn("_p", F.sum("v").over(by_key.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_top", F.max("rank").over(by_key))
+             .persist())
+        try:
+            rank = F.col("rank")
+            fires = F.col("_new") & (rank % slide == 0)
+            opens = (rank + size) % slide == 0
+            part = F.array(
+                F.when(fires, F.struct(F.expr(f"rank div {slide}").alias("firing"), F.col("_p").alias("amount"),
+                                       F.lit(1).alias("fired"))),
+                F.when(opens, F.struct(F.expr(f"(rank + {size}) div {slide}").alias("firing"),
+                                       (-F.col("_p")).alias("amount"), F.lit(0).alias("fired"))))
+            firings = (p.where(fires | opens).select("_key", F.explode(part).alias("c")).where(F.col("c").isNotNull())
+                       .groupBy("_key", F.col("c.firing").alias("firing"))
+                       .agg(F.sum("c.amount").alias(out), F.max("c.fired").alias("fired"))
+                       .where(F.col("fired") == 1))
+            _write_batch(firings.select(*[F.col("_key")[k].alias(k) for k in keys], F.col("firing").cast("long"),
+                                        F.col(out).cast("long")), output, batch_id)
+            tail = p.where(F.col("rank") > F.col("_top") - size).select("_key", "rank", "v")
+            if before is not None:
+                tail = tail.unionByName(before.join(touched, "_key", "left_anti").select("_key", "rank", "v"))
+            write_version(tail, state, batch_id, written)
+        finally:
+            p.unpersist()
+
+    return step

@@ -49,6 +49,25 @@ def read_table(spark: SparkSession, table: str, before: int | None = None) -> Da
     return spark.read.parquet(f"{table.rstrip('/')}/{VERSION}={versions[-1]}")
 
 
+def write_version(df: DataFrame, table: str, version: int, written: list[int] | None = None,
+                  keep: int = 2) -> None:
+    """Writes `df` as version `version` of the table, replacing a partial earlier attempt.
+
+    `written` lists the versions this run wrote; once more than `keep` exist, the oldest are removed.
+    """
+    (df.withColumn(VERSION, F.lit(version).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(VERSION).parquet(table))
+    if written is None:
+        return
+    if version not in written:
+        written.append(version)
+    while len(written) > keep:
+        old = written.pop(0)
+        fs, p = _fs(df.sparkSession, f"{table.rstrip('/')}/{VERSION}={old}")
+        fs.delete(p, True)
+
+
 def upsert_batches(table: str, keys: Sequence[str], keep: int = 2) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function merging each batch of changed rows into the keyed table."""
     written: list[int] = []
@@ -63,14 +82,6 @@ def upsert_batches(table: str, keys: Sequence[str], keep: int = 2) -> Callable[[
                     .join(changed.select(key.alias("_key")), "_key", "left_anti")
                     .drop("_key"))
             current = kept.unionByName(changed)
-        (current.withColumn(VERSION, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(table))
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > keep:
-            old = written.pop(0)
-            fs, p = _fs(spark, f"{table.rstrip('/')}/{VERSION}={old}")
-            fs.delete(p, True)
+        write_version(current, table, batch_id, written, keep)
 
     return merge

@@ -7,6 +7,7 @@ import tempfile
 from conftest import assert_same_rows
 
 from runnel.streaming import state
+from runnel.streaming.keyed_tables import count_window_batches, read_batches, running_sum_batches
 from runnel.streaming.upsert import read_table, upsert_batches
 
 SCHEMA = "key string, seq bigint, value bigint"
@@ -61,3 +62,31 @@ def test_upsert_table(spark):
 
     out = _replay(spark, totals, foreach=lambda table: upsert_batches(table, ["key"]))
     assert_same_rows(read_table(spark, out).select("key", "total"), [("a", 28), ("b", 9), (None, 5)])
+
+
+def _replay_batches(spark, batch_function, batches=BATCHES, schema=SCHEMA):
+    """Runs a foreachBatch function over replayed micro-batches, restarting after each."""
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    source, ckpt = f"{root}/in", f"{root}/ckpt"
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        (stream.writeStream.foreachBatch(batch_function(f"{root}/out", f"{root}/state"))
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    return read_batches(spark, f"{root}/out")
+
+
+def test_running_sum_batches(spark):
+    got = _replay_batches(spark, lambda out, st: running_sum_batches(["key"], ["seq"], "value", out, st))
+    assert_same_rows(got.select("key", "seq", "total"), [
+        ("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("a", 5, 15), ("a", 6, 21), ("a", 7, 28),
+        ("b", 1, 9), (None, 1, 5), (None, 2, 5)])
+
+
+def test_count_window_batches(spark):
+    for size, slide, want in [(3, 2, [("a", 1, 3), ("a", 2, 9), ("a", 3, 15), (None, 1, 5)]),
+                              (2, 3, [("a", 1, 5), ("a", 2, 11)]),
+                              (3, 3, [("a", 1, 6), ("a", 2, 15)])]:
+        got = _replay_batches(spark, lambda out, st: count_window_batches(["key"], ["seq"], "value", out, st,
+                                                                          size=size, slide=slide))
+        assert_same_rows(got, want)
