@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.render import tuple_line
+from runnel.functions.text import word_pieces
 from runnel.operators import text as ops
 from runnel.sources.tables import load_table
 
@@ -84,3 +85,23 @@ toks AS (
   SELECT file_id, line_no, generate_subscripts(p, 1) AS i, unnest(p) AS word,
          CASE WHEN p[1] = '' THEN 1 ELSE 0 END AS lead FROM pieces)
 SELECT file_id, line_no, CAST(i - lead AS INTEGER) AS pos, word FROM toks WHERE word <> ''"""
+
+
+def word_count_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(watched_dir, word, cnt): tokens per word within each watched folder.
+
+    A multi-folder word count answers for all folders at once; this splits the count by folder. It
+    aggregates on (folder, word), partially before the shuffle, like the plain word count.
+    """
+    files = _visible(spark, tables_dir).select("watched_dir", F.explode(word_pieces("content")).alias("word"))
+    return (files.where(F.col("word") != "")
+            .groupBy("watched_dir", "word").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+WORD_COUNT_PER_FOLDER_SQL = f"""
+WITH vis AS ({VISIBLE_FILES_SQL}),
+tok AS (
+  SELECT watched_dir,
+         unnest(regexp_split_to_array(lower(replace(content, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+  FROM vis)
+SELECT watched_dir, word, count(*) AS cnt FROM tok WHERE word <> '' GROUP BY watched_dir, word"""

@@ -69,3 +69,8 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck_rows(sf001, sql, ("text_files",)))
+
+
+def test_word_count_per_folder(spark, sf001):
+    assert_same_rows(plans.word_count_per_folder(spark, sf001),
+                     duck_rows(sf001, plans.WORD_COUNT_PER_FOLDER_SQL, ("text_files",)))

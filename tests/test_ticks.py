@@ -71,3 +71,14 @@ def test_strict_scan_fails_on_table(spark, sf001):
         pytest.skip("no malformed line at this scale")
     with pytest.raises(Exception, match="malformed tick line"):
         plans.tick_records_strict(spark, sf001).select(F.count("*")).collect()
+
+
+def test_normalized_symbols(spark):
+    df = spark.createDataFrame([('"AB"',), ("ab",), ("AB ",), (' "ab" ',), ('"A"B"',)], "s string")
+    got = [r.n for r in df.select(plans.normalized_symbol(F.col("s")).alias("n")).collect()]
+    assert got == ["AB", "AB", "AB", "AB", 'A"B']
+
+
+def test_max_price_by_stock(spark, sf001):
+    assert_same_rows(plans.tick_max_price_by_stock(spark, sf001),
+                     duck_rows(sf001, plans.TICK_MAX_PRICE_BY_STOCK_SQL, ("tick_files",)))
