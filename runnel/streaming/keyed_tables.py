@@ -14,6 +14,9 @@ A batch replayed after a failure reads the same state version and rewrites the s
 partition and state version, so the result is exactly-once. Batches are processed in arrival
 order, and within a batch rows are ordered by the `order` columns. Keys compare as a struct, so a
 null key is a group of its own.
+
+Where every value is 1 (word tokens), a key's state is just its count, and running counts and
+count-window firings follow in closed form from it, with no per-row ordering at all.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.operators.expand import expand_range
 from runnel.operators.keyed import Level, ordered_prefix
 from runnel.streaming.upsert import read_table, write_version
 
@@ -134,3 +138,76 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
             p.unpersist()
 
     return step
+
+
+def _counts(batch: DataFrame, keys: list[str], state: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """(_key, _k rows in this batch, _n0 rows before it) per key of the batch, and the old state."""
+    spark = batch.sparkSession
+    counts = batch.groupBy(F.struct(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_k"))
+    before = read_table(spark, state, before=batch_id)
+    if before is None:
+        return counts.withColumn("_n0", F.lit(0).cast("long")), None
+    prior = before.select("_key", F.col("cnt").alias("_n0"))
+    joined = counts.join(prior, "_key", "left").withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0).cast("long")))
+    return joined, before
+
+
+def _next_counts(joined: DataFrame, before: DataFrame | None) -> DataFrame:
+    new = joined.select("_key", (F.col("_n0") + F.col("_k")).alias("cnt"))
+    if before is None:
+        return new
+    return before.join(new.select("_key"), "_key", "left_anti").unionByName(new)
+
+
+def running_count_batches(keys: Sequence[str], state: str, sink: Callable[[DataFrame, int], None],
+                          out: str = "cnt") -> BatchFunction:
+    """A `foreachBatch` function passing (keys..., out) per row to `sink`: the key's running count.
+
+    Every row adds 1, so a key's state is its count n0, and a batch with k rows of the key emits
+    n0+1 .. n0+k without ordering its rows; the counts come from a pre-aggregated group-by, and the
+    ranges are expanded in chunks spread over all tasks.
+    """
+    keys = list(keys)
+    written: list[int] = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        joined, before = _counts(batch, keys, state, batch_id)
+        joined = joined.persist()
+        try:
+            rows = expand_range(joined, ["_key", "_n0"], "_k", "_i")
+            sink(rows.select(*[F.col("_key")[k].alias(k) for k in keys],
+                             (F.col("_n0") + F.col("_i")).alias(out)), batch_id)
+            write_version(_next_counts(joined, before), state, batch_id, written)
+        finally:
+            joined.unpersist()
+
+    return step
+
+
+def count_window_of_ones_batches(keys: Sequence[str], state: str, sink: Callable[[DataFrame, int], None],
+                                 size: int = 250, slide: int = 150, out: str = "cnt") -> BatchFunction:
+    """A `foreachBatch` function passing (keys..., firing, out) to `sink` for count windows of 1s.
+
+    When every value is 1, a key's last `size` values are all ones and its count determines them,
+    so the state is the count alone. The firings of a batch are the multiples of `slide` in
+    (n0, n0 + k], each summing min(firing * slide, size).
+    """
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be positive")
+    keys = list(keys)
+    written: list[int] = []
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        joined, before = _counts(batch, keys, state, batch_id)
+        joined = joined.withColumn("_first", F.expr(f"_n0 div {slide}") + 1).withColumn(
+            "_fires", F.expr(f"(_n0 + _k) div {slide}") - F.expr(f"_n0 div {slide}")).persist()
+        try:
+            fired = expand_range(joined, ["_key", "_first"], "_fires", "_j")
+            firing = F.col("_first") + F.col("_j") - 1
+            sink(fired.select(*[F.col("_key")[k].alias(k) for k in keys], firing.cast("long").alias("firing"),
+                              F.least(firing * slide, F.lit(size)).cast("long").alias(out)), batch_id)
+            write_version(_next_counts(joined, before), state, batch_id, written)
+        finally:
+            joined.unpersist()
+
+    return step

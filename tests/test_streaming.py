@@ -5,9 +5,16 @@ from __future__ import annotations
 import tempfile
 
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from runnel.streaming import state
-from runnel.streaming.keyed_tables import count_window_batches, read_batches, running_sum_batches
+from runnel.streaming.keyed_tables import (
+    count_window_batches,
+    count_window_of_ones_batches,
+    read_batches,
+    running_count_batches,
+    running_sum_batches,
+)
 from runnel.streaming.upsert import read_table, upsert_batches
 
 SCHEMA = "key string, seq bigint, value bigint"
@@ -55,8 +62,6 @@ def test_count_window_stream(spark):
 
 
 def test_upsert_table(spark):
-    from pyspark.sql import functions as F
-
     def totals(s):
         return s.groupBy("key").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
 
@@ -90,3 +95,21 @@ def test_count_window_batches(spark):
         got = _replay_batches(spark, lambda out, st: count_window_batches(["key"], ["seq"], "value", out, st,
                                                                           size=size, slide=slide))
         assert_same_rows(got, want)
+
+
+def _parquet_sink(out):
+    def sink(rows, batch_id):
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+    return sink
+
+
+def test_running_count_batches(spark):
+    got = _replay_batches(spark, lambda out, st: running_count_batches(["key"], st, _parquet_sink(out)))
+    assert_same_rows(got, [("a", i) for i in range(1, 8)] + [("b", 1), (None, 1), (None, 2)])
+
+
+def test_count_window_of_ones_batches(spark):
+    got = _replay_batches(spark, lambda out, st: count_window_of_ones_batches(["key"], st, _parquet_sink(out),
+                                                                              size=3, slide=2))
+    assert_same_rows(got, [("a", 1, 2), ("a", 2, 3), ("a", 3, 3), (None, 1, 2)])
