@@ -12,6 +12,8 @@ codegen and keeps line numbers, which a CSV reader does not report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,11 +35,15 @@ def tick_lines(files: DataFrame, name: str = "file_name", content: str = "conten
             .withColumn("fields", F.size(F.split("line", ",", -1)).cast("int")))
 
 
-def tick_records(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, symbol, ts, volume, price, mediaStatus) for lines with five fields."""
+def tick_records(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
+    """(file_name, line_no, symbol, ts, volume, price, mediaStatus) for lines with five fields.
+
+    `columns` names the fields in the order they appear in the files, for feeds that declare
+    another order; the output keeps that order.
+    """
     parts = F.split("line", ",", -1)
-    return lines.where(F.col("fields") == len(TICK_FIELDS)).select(
-        "file_name", "line_no", *[parts[i].alias(f) for i, f in enumerate(TICK_FIELDS)])
+    return lines.where(F.col("fields") == len(columns)).select(
+        "file_name", "line_no", *[parts[i].alias(f) for i, f in enumerate(columns)])
 
 
 def tick_quarantine(lines: DataFrame) -> DataFrame:

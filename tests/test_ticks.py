@@ -82,3 +82,22 @@ def test_normalized_symbols(spark):
 def test_max_price_by_stock(spark, sf001):
     assert_same_rows(plans.tick_max_price_by_stock(spark, sf001),
                      duck_rows(sf001, plans.TICK_MAX_PRICE_BY_STOCK_SQL, ("tick_files",)))
+
+
+def test_csv_reader_form(spark):
+    import tempfile
+
+    from runnel.sources.ticks import read_tick_csv
+
+    root = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+    with open(f"{root}/good.csv", "w") as fh:
+        fh.write('"AA",1,10,9.5,pos\nBB,2,,10.25,\r\n\n')
+    got = read_tick_csv(spark, root)
+    assert_same_rows(got, [('"AA"', "1", "10", "9.5", "pos"), ("BB", "2", "", "10.25", "")])
+    reordered = read_tick_csv(spark, root, columns=["symbol", "ts", "price", "volume", "mediaStatus"])
+    assert [r.price for r in reordered.orderBy("symbol").collect()] == ["10", ""]
+    with open(f"{root}/bad.csv", "w") as fh:
+        fh.write("AA,1,10,9.5\n")
+    with pytest.raises(Exception):
+        read_tick_csv(spark, root).select("symbol").collect()
+    assert read_tick_csv(spark, root, mode="PERMISSIVE").count() == 3
