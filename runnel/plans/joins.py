@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.render import tuple_line
-from runnel.operators.window_join import window_join
+from runnel.operators.window_join import late_rows, window_join
 from runnel.sources import pairs
 from runnel.sources.tables import load_table
 
@@ -68,3 +68,29 @@ SELECT kind, id,
        CAST(('0x' || substr(md5('42:' || kind || ':v:' || id), 1, 8))::BIGINT % hi + 1 AS INTEGER) AS value,
        make_timestamp(epoch_us(TIMESTAMP '2024-03-01 00:00:00') + (id * 1000000) // 3) AS ts
 FROM ids"""
+
+
+def late_join_rows(spark: SparkSession, tables_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    """(side, id, name, ts, arrived_at, window_start, watermark): rows a zero-delay join drops as late.
+
+    The audit of the streaming grade–salary join: which grade and salary rows arrive after their
+    2 s window has closed under watermarks that trail each input's highest `ts` by nothing.
+    """
+    grades = load_table(spark, tables_dir, "grades")
+    salaries = load_table(spark, tables_dir, "salaries")
+    return late_rows(grades, salaries, "grade_id", "salary_id", size_ms=size_ms, sides=("grade", "salary"))
+
+
+LATE_JOIN_ROWS_SQL = """
+WITH both_sides AS (
+  SELECT 'grade' AS side, grade_id AS id, name, ts, arrived_at FROM grades
+  UNION ALL SELECT 'salary', salary_id, name, ts, arrived_at FROM salaries),
+marks AS (
+  SELECT *,
+    max(CASE WHEN side = 'grade' THEN epoch_us(ts) END) OVER w AS m1,
+    max(CASE WHEN side = 'salary' THEN epoch_us(ts) END) OVER w AS m2,
+    epoch_us(ts) - (epoch_us(ts) % 2000000) AS ws
+  FROM both_sides
+  WINDOW w AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT side, id, name, ts, arrived_at, make_timestamp(ws) AS window_start, make_timestamp(least(m1, m2)) AS watermark
+FROM marks WHERE m1 IS NOT NULL AND m2 IS NOT NULL AND ws + 2000000 <= least(m1, m2)"""

@@ -51,3 +51,26 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck_rows(sf001, sql, ("grades", "salaries")))
+
+
+def test_late_rows_fixture(spark):
+    # Arrival order is the micro-batch order of the join fixture; the grade (tom, 100 ms) arrives
+    # after both inputs have passed 9 s, so its window [0, 2 s) has closed.
+    g = [("tom", 0, 1, 0), ("tom", 1999, 2, 0), ("tom", 2000, 3, 1), ("tom", 9000, 5, 2), ("tom", 9500, 1, 3),
+         ("tom", 100, 5, 4), ("tom", 8100, 2, 4)]
+    s = [("tom", 10, 100, 0), ("tom", 2001, 300, 1), ("tom", 9001, 600, 2), ("john", 9501, 700, 3),
+         ("john", 9502, 800, 4)]
+
+    def side(rows, col):
+        return spark.createDataFrame(
+            [(i, n, T0 + timedelta(milliseconds=ms), v, T0 + timedelta(seconds=20 + b)) for i, (n, ms, v, b) in enumerate(rows)],
+            f"id long, name string, ts timestamp, {col} bigint, arrived_at timestamp")
+
+    from runnel.operators.window_join import late_rows
+
+    got = late_rows(side(g, "grade"), side(s, "salary"), "id", "id", sides=("grade", "salary"))
+    assert [(r.side, r.id) for r in got.collect()] == [("grade", 5)]
+
+
+def test_late_join_rows_matches_duckdb(spark, sf001):
+    assert_same_rows(plans.late_join_rows(spark, sf001), duck_rows(sf001, plans.LATE_JOIN_ROWS_SQL, ("grades", "salaries")))
