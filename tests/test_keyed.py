@@ -91,3 +91,29 @@ def test_odd_tables(spark):
     for query, sql in [(plans.running_salary_per_name, plans.RUNNING_SALARY_PER_NAME_SQL),
                        (plans.salary_count_window, plans.SALARY_COUNT_WINDOW_SQL)]:
         assert_same_rows(query(spark, odd), duck_rows(odd, sql, ("salaries",)))
+
+
+def test_blocks_spread_a_hot_key(spark):
+    # Made-up skew: key "hot" holds a third of 60,000 rows, the rest spread over 1,000 keys.
+    n = 60_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 1000).cast("string")))
+        .alias("key"), F.col("id").alias("seq"), F.lit(1).cast("long").alias("value"))
+    levels = [lambda c: F.floor(c / 1000), lambda b: F.floor(b / 20)]
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        def largest_task_share(out):
+            # Counting `total` keeps the window in the plan, so the partition is the window's task.
+            tasks = out.select(F.spark_partition_id().alias("task"), "total")
+            sizes = [r["rows"] for r in tasks.groupBy("task").agg(F.count("total").alias("rows")).collect()]
+            return max(sizes) / n
+
+        plain = keyed.running_sum(df, ["key"], ["seq"], "value")
+        blocked = keyed.running_sum(df, ["key"], ["seq"], "value", levels=levels)
+        assert largest_task_share(plain) >= 1 / 3
+        assert largest_task_share(blocked) < 0.25
+        last = blocked.groupBy("key").agg(F.max("total").alias("total"))
+        assert_same_rows(last, [(r.key, r.total) for r in keyed.keyed_sum(df, ["key"], "value").collect()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
