@@ -11,6 +11,7 @@ endless form, a stream of `rows_per_second` pairs per second from Spark's rate s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,14 @@ def generate_pairs(ids: DataFrame, id_col: str, kind: str, max_value: int,
 
     Row i gets ts = start + i / rows_per_second seconds, as if the pairs had been taken in at a
     steady rate, which makes windows of the bounded form look like those of the endless source.
+    `start` is a UTC time, whatever the session's time zone.
     """
     if rows_per_second < 1:
         raise ValueError("rows_per_second must be a positive integer")
+    start_us = int(datetime.fromisoformat(start).replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
     idx = F.col(id_col).cast("long")
     offset_us = F.floor(idx * F.lit(1_000_000) / F.lit(rows_per_second))
-    ts = F.timestamp_micros(F.unix_micros(F.to_timestamp(F.lit(start))) + offset_us)
+    ts = F.timestamp_micros(F.lit(start_us) + offset_us)
     return ids.select(idx.alias("id"), *pair_columns(idx, kind, max_value, names, seed), ts.alias("ts"))
 
 
