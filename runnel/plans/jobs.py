@@ -45,3 +45,17 @@ def generated_grade_salary_join_job(spark: SparkSession, tables_dir: str, rate:
 ROLLING_TEXT_SINK_SQL = f"SELECT line FROM ({_text.TEXT_LINES_SQL})"
 
 GRADE_SALARY_JOIN_JOB_SQL = _joins.RENDER_JOIN_TRIPLES_SQL
+
+GENERATED_GRADE_SALARY_JOIN_JOB_SQL = """
+WITH n AS (SELECT count(*) AS n FROM grades),
+ids AS (SELECT range AS id FROM n, range(n.n)),
+pairs AS (
+  SELECT kind, id,
+         ['tom', 'jerry', 'alice', 'bob', 'john', 'grace'][
+           CAST(('0x' || substr(md5('42:' || kind || ':k:' || id), 1, 8))::BIGINT % 6 + 1 AS INTEGER)] AS name,
+         CAST(('0x' || substr(md5('42:' || kind || ':v:' || id), 1, 8))::BIGINT % hi + 1 AS INTEGER) AS value,
+         (epoch_us(TIMESTAMP '2024-03-01 00:00:00') + (id * 1000000) // 3) // 2000000 AS w
+  FROM ids, (VALUES ('grade', 5), ('salary', 10000)) k(kind, hi))
+SELECT '(' || g.name || ',' || g.value || ',' || s.value || ')' AS line
+FROM pairs g JOIN pairs s ON g.name = s.name AND g.w = s.w
+WHERE g.kind = 'grade' AND s.kind = 'salary'"""
