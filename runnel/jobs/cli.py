@@ -6,7 +6,10 @@ Jobs:
   windowed-word-count  as word-count, plus --window 250 --slide 150
   grade-salary-join    --grades PARQUET --salaries PARQUET --output DIR [--window-size 2000]
   generated-join       --output DIR --checkpoint DIR [--window-size 2000] [--rate 3]
+  grade-salary-stream  --grades DIR --salaries DIR --output DIR --checkpoint DIR [--window-size 2000]
+                       (Parquet folders of name, grade|salary, ts, read as streams)
   tick-ingest          --input DIR --output DIR --quarantine DIR
+  tick-watch           --input DIR --output DIR --quarantine DIR --checkpoint DIR [--interval "10 seconds"]
 """
 
 from __future__ import annotations
@@ -41,10 +44,20 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--window-size", type=int, default=2000)
     s.add_argument("--rate", type=int, default=3)
-    s = sub.add_parser("tick-ingest")
-    s.add_argument("--input", required=True)
+    s = sub.add_parser("grade-salary-stream")
+    s.add_argument("--grades", required=True)
+    s.add_argument("--salaries", required=True)
     s.add_argument("--output", required=True)
-    s.add_argument("--quarantine", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--window-size", type=int, default=2000)
+    for name in ("tick-ingest", "tick-watch"):
+        s = sub.add_parser(name)
+        s.add_argument("--input", required=True)
+        s.add_argument("--output", required=True)
+        s.add_argument("--quarantine", required=True)
+        if name == "tick-watch":
+            s.add_argument("--checkpoint", required=True)
+            s.add_argument("--interval", default="10 seconds")
     return p
 
 
@@ -69,8 +82,16 @@ def main(argv: list[str] | None = None) -> None:
                                     args.output, args.window_size)
     elif args.job == "generated-join":
         query = joins.generated_join_job(spark, args.output, args.checkpoint, args.window_size, args.rate)
+    elif args.job == "grade-salary-stream":
+        grades = spark.readStream.schema("name string, grade int, ts timestamp").parquet(args.grades)
+        salaries = spark.readStream.schema("name string, salary int, ts timestamp").parquet(args.salaries)
+        query = joins.grade_salary_join_stream_job(grades, salaries, args.output, args.checkpoint,
+                                                   args.window_size)
     elif args.job == "tick-ingest":
         ticks.tick_ingest_job(spark, args.input, args.output, args.quarantine)
+    elif args.job == "tick-watch":
+        query = ticks.watch_tick_folder(spark, args.input, args.output, args.quarantine, args.checkpoint,
+                                        interval=args.interval)
     if query is not None:
         query.awaitTermination()
 
