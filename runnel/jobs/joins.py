@@ -33,10 +33,14 @@ def grade_salary_join_job(grades: DataFrame, salaries: DataFrame, output: str, w
 
 def grade_salary_join_stream_job(grades: DataFrame, salaries: DataFrame, output: str, checkpoint: str,
                                  window_ms: int = WINDOW_MS, delay: str = "0 seconds",
-                                 interval: str = DEFAULT_ROLL_INTERVAL, available_now: bool = False) -> StreamingQuery:
-    """Join two streams of (name, grade, ts) and (name, salary, ts) and write triples as they come."""
+                                 interval: str = DEFAULT_ROLL_INTERVAL, available_now: bool = False,
+                                 hot_names: DataFrame | None = None) -> StreamingQuery:
+    """Join two streams of (name, grade, ts) and (name, salary, ts) and write triples as they come.
+
+    `hot_names` (name, salts) spreads the pairs and state of dense names over several tasks.
+    """
     joined = window_join_stream(grades.select("name", "grade", "ts"), salaries.select("name", "salary", "ts"),
-                                ["name"], "ts", "ts", size_ms=window_ms, delay=delay)
+                                ["name"], "ts", "ts", size_ms=window_ms, delay=delay, hot_keys=hot_names)
     return start_rolling_text(_triples(joined), output, checkpoint, interval=interval, available_now=available_now)
 
 

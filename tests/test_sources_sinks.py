@@ -8,6 +8,7 @@ import tempfile
 import time
 from datetime import datetime, timedelta
 
+import pytest
 from conftest import assert_same_rows
 
 from runnel.jobs import wordcount
@@ -92,7 +93,8 @@ def test_word_count_job_modes(spark):
 T0 = datetime(2024, 1, 1)
 
 
-def test_stream_join_drops_late_rows(spark):
+@pytest.mark.parametrize("salted", [False, True], ids=["plain", "salted"])
+def test_stream_join_drops_late_rows(spark, salted):
     # The fixture of five micro-batches: only "tom" matches, one grade arrives after its window closed.
     batches = [
         ([("tom", 0, 1), ("tom", 1999, 2), ("bob", 500, 4)], [("tom", 10, 100), ("tom", 1500, 200), ("alice", 700, 400)]),
@@ -109,7 +111,8 @@ def test_stream_join_drops_late_rows(spark):
             df.coalesce(1).write.mode("append").parquet(f"{root}/{side}")
         g = spark.readStream.schema("name string, ts timestamp, grade bigint").parquet(f"{root}/g")
         s = spark.readStream.schema("name string, ts timestamp, salary bigint").parquet(f"{root}/s")
-        joined = window_join_stream(g, s, ["name"], "ts", "ts", size_ms=2000)
+        hot = spark.createDataFrame([("tom", 3)], "name string, salts int") if salted else None
+        joined = window_join_stream(g, s, ["name"], "ts", "ts", size_ms=2000, hot_keys=hot)
         (joined.writeStream.format("parquet").option("path", f"{root}/out")
          .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start().awaitTermination())
     got = spark.read.parquet(f"{root}/out").select("grade", "salary")
