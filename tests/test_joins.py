@@ -33,11 +33,13 @@ def test_window_join_pairs(spark, max_pairs):
     assert {r.name for r in got.collect()} == {"tom"}
 
 
-def test_salting_keeps_every_pair(spark):
+@pytest.mark.parametrize("max_hot_groups", [100_000, 0], ids=["broadcast-lookup", "shuffled-lookup"])
+def test_salting_keeps_every_pair(spark, max_hot_groups):
     # One dense group: 40 x 30 pairs split over many salts must still give 1200 pairs, with copies.
     g = [("hot", 5, i % 4) for i in range(40)]
     s = [("hot", 7, 1000 + i) for i in range(30)]
-    got = window_join(_side(spark, g, "grade"), _side(spark, s, "salary"), ["name"], "ts", "ts", max_pairs=50)
+    got = window_join(_side(spark, g, "grade"), _side(spark, s, "salary"), ["name"], "ts", "ts", max_pairs=50,
+                      max_hot_groups=max_hot_groups)
     assert_same_rows(got.select("grade", "salary"), [(gv, sv) for _, _, gv in g for _, _, sv in s])
 
 

@@ -113,3 +113,22 @@ def test_count_window_of_ones_batches(spark):
     got = _replay_batches(spark, lambda out, st: count_window_of_ones_batches(["key"], st, _parquet_sink(out),
                                                                               size=3, slide=2))
     assert_same_rows(got, [("a", 1, 2), ("a", 2, 3), ("a", 3, 3), (None, 1, 2)])
+
+
+def test_replayed_batch_is_written_once(spark):
+    # A micro-batch run twice under one id, as after a failure, must not add rows or change state.
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    step = running_sum_batches(["key"], ["seq"], "value", f"{root}/out", f"{root}/state")
+    first = spark.createDataFrame(BATCHES[0], SCHEMA)
+    second = spark.createDataFrame(BATCHES[1], SCHEMA)
+    step(first, 0)
+    step(first, 0)
+    step(second, 1)
+    step(second, 1)
+    assert_same_rows(read_batches(spark, f"{root}/out").select("key", "seq", "total"),
+                     [("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("b", 1, 9), (None, 1, 5)])
+    merge = upsert_batches(f"{root}/table", ["key"])
+    merge(spark.createDataFrame([("a", 3)], "key string, total bigint"), 0)
+    merge(spark.createDataFrame([("a", 3)], "key string, total bigint"), 0)
+    merge(spark.createDataFrame([("b", 9)], "key string, total bigint"), 1)
+    assert_same_rows(read_table(spark, f"{root}/table"), [("a", 3), ("b", 9)])
