@@ -11,11 +11,23 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table `name` under `tables_dir`."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table `name` under `tables_dir`, with every timestamp as a UTC instant.
+
+    Columns stored without a time zone (TIMESTAMP_NTZ) are read as UTC wall times and turned into
+    instants, since watermarks and event-time windows accept only instants.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return df.select(*[
+        # A cast reads the wall time in the session's zone, so first move it from UTC to that zone.
+        F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(f.name)).cast("timestamp").alias(f.name)
+        if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+        for f in df.schema.fields])
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
