@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows, duck_rows
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from runnel.operators import text as ops
 from runnel.plans import text as plans
@@ -74,3 +76,19 @@ def test_matches_duckdb(spark, sf001, name, query, sql):
 def test_word_count_per_folder(spark, sf001):
     assert_same_rows(plans.word_count_per_folder(spark, sf001),
                      duck_rows(sf001, plans.WORD_COUNT_PER_FOLDER_SQL, ("text_files",)))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 40), min_size=1),
+       st.integers(1, 9), st.integers(1, 9), st.integers(1, 7))
+def test_closed_forms_equal_brute_force(spark, counts, size, slide, chunk):
+    df = spark.createDataFrame(list(counts.items()), "word string, cnt bigint")
+    running, windows = [], []
+    for word, c in counts.items():
+        values = [1] * c
+        for n in range(1, c + 1):
+            running.append((word, n))
+            if n % slide == 0:
+                windows.append((word, n // slide, sum(values[max(0, n - size):n])))
+    assert_same_rows(ops.running_word_count(df, chunk=chunk), running)
+    assert_same_rows(ops.windowed_word_count(df, size=size, slide=slide, chunk=chunk), windows)
