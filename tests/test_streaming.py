@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 
 from conftest import assert_same_rows
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from runnel.operators import keyed
 from runnel.streaming import state
 from runnel.streaming.keyed_tables import (
     count_window_batches,
@@ -132,3 +135,18 @@ def test_replayed_batch_is_written_once(spark):
     merge(spark.createDataFrame([("a", 3)], "key string, total bigint"), 0)
     merge(spark.createDataFrame([("b", 9)], "key string, total bigint"), 1)
     assert_same_rows(read_table(spark, f"{root}/table"), [("a", 3), ("b", 9)])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-20, 20) | st.none()), min_size=1,
+                max_size=40),
+       st.integers(1, 3), st.integers(1, 5), st.integers(1, 5))
+def test_stream_equals_batch(spark, items, cuts, size, slide):
+    rows = [(k, i, v) for i, (k, v) in enumerate(items)]
+    step = max(1, len(rows) // (cuts + 1))
+    batches = [rows[i:i + step] for i in range(0, len(rows), step)]
+    got = _replay_batches(spark, lambda out, st_: count_window_batches(["key"], ["seq"], "value", out, st_,
+                                                                       size=size, slide=slide), batches=batches)
+    want = keyed.count_window_sum(spark.createDataFrame(rows, SCHEMA), ["key"], ["seq"], "value",
+                                  size=size, slide=slide)
+    assert_same_rows(got, [tuple(r) for r in want.collect()])
