@@ -32,15 +32,14 @@ def tick_ingest_job(spark: SparkSession, folder: str, output: str, quarantine: s
 def write_tick_batch(records_out: str, quarantine_out: str):
     """A `foreachBatch` function writing one batch's records and malformed lines.
 
-    Each batch goes to its own `batch=N` partition of both outputs with dynamic overwrite, so a
-    replayed batch rewrites the same files and nothing is duplicated.
+    Each batch goes to its own `batch=N` folder of both outputs, replaced whole, so a replayed
+    batch rewrites the same files and nothing is duplicated; an empty batch still writes its schema.
     """
     def write(files: DataFrame, batch_id: int) -> None:
         lines = ops.tick_lines(files).persist()
         try:
             for frame, path in ((ops.tick_records(lines), records_out), (ops.tick_quarantine(lines), quarantine_out)):
-                (frame.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+                frame.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
         finally:
             lines.unpersist()
 

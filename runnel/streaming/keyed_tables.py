@@ -7,7 +7,7 @@ with built-in DataFrame operators inside `foreachBatch`:
 * the state is a Parquet table, one version per batch (see `runnel.streaming.upsert`): running
   totals per key, or a key's last `size` values with their ranks for count windows;
 * the batch's rows are ranked and summed per key, offset by the previous state, and written to
-  `<output>/batch=N` with dynamic partition overwrite;
+  `<output>/batch=N`, a folder replaced whole when the batch is replayed;
 * the new state version N is derived from version N-1 only.
 
 A batch replayed after a failure reads the same state version and rewrites the same output
@@ -34,8 +34,8 @@ BatchFunction = Callable[[DataFrame, int], None]
 
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
-    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
+    # One folder per batch, replaced whole on a replay; an empty batch still writes its schema.
+    rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A streaming aggregation in update mode emits, per micro-batch, the new values of the keys that
 changed. `upsert_batches` merges them into a Parquet table: version N holds the rows of version N-1
 whose key did not change plus the changed rows, so a key's row is replaced, never duplicated.
-Version N is written as `<table>/version=N` with dynamic partition overwrite, which makes a replayed
+Version N is written as the folder `<table>/version=N`, replaced whole, which makes a replayed
 batch (after a failure or restart) rewrite the same version from the same inputs: the result is
 exactly-once. Readers take the newest version, which appears only once its write has committed.
 
@@ -55,9 +55,8 @@ def write_version(df: DataFrame, table: str, version: int, written: list[int] |
 
     `written` lists the versions this run wrote; once more than `keep` exist, the oldest are removed.
     """
-    (df.withColumn(VERSION, F.lit(version).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(VERSION).parquet(table))
+    # One folder per version, replaced whole on a replay; an empty table still writes its schema.
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{VERSION}={version}")
     if written is None:
         return
     if version not in written:
