@@ -164,19 +164,23 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stretches = stages.keep(open_runs.groupBy("gram", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "lo", "hi")).alias("one")), "stretches")
-    whole = open_runs.join(stretches.where("n > 1").select("gram", "stretch"), ["gram", "stretch"], "left_semi")
+    whole = stages.keep(open_runs.join(stretches.where("n > 1").select("gram", "stretch"), ["gram", "stretch"], "left_semi")
+                        .select("key", "lo", "hi"), "whole")
+    stages.drop("open")
     rims = stretches.where("n = 1").select("gram").distinct()
     probes = (stretches.join(rims, "gram", "left_semi").groupBy("one.key")
               .agg(F.collect_list(F.struct("one.lo", "one.hi")).alias("runs")))
     # One text of each set of copies: a copy's strings are repeated by the copies, which step 2 settles.
     strings = stages.keep(long_texts.join(probes, "key").mapInArrow(_strings(length), "string long, key long, lo long"), "strings")
+    stages.drop("stretches")
     # Copies of one text give equal rows, so a string is repeated when it has two different places.
     place = F.xxhash64("key", "lo")
-    repeated = strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("string")
+    repeated = stages.keep(strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+                           .where("a <> b").select("string"), "repeated")
     found = strings.join(repeated, "string", "left_semi").select("key", "lo", F.col("lo").alias("hi"))
-    removed = stages.keep(whole.select("key", "lo", "hi").unionByName(found).groupBy("key").agg(
+    removed = stages.keep(whole.unionByName(found).groupBy("key").agg(
         F.collect_set(F.struct("lo", "hi")).alias("runs")), "removed")
-    stages.drop("open", "stretches", "strings")
+    stages.drop("whole", "strings", "repeated")
     return (texts.join(removed, "key", "left").select("id", "text", "runs")
             .mapInArrow(_cut(length), f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, kept binary, "
                         "removed array<struct<start:long,end:long>>")
