@@ -46,4 +46,4 @@ def is_visible(rel_path: Column | str) -> Column:
 def is_blank(line: Column | str) -> Column:
     """True for an empty line or one made of spaces and tabs only."""
     value = F.col(line) if isinstance(line, str) else line
-    return value.rlike("^[ \t]*$")
+    return value.rlike(r"^[ \t]*\z")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runnel.functions.render import tuple_line
-from runnel.operators.window_join import window_join, window_join_stream
+from runnel.operators.window_join import fixed_hot_keys, window_join, window_join_stream
 from runnel.sinks.text import DEFAULT_ROLL_INTERVAL, start_rolling_text, write_rolling_text
 from runnel.sources import pairs
 
@@ -37,8 +37,11 @@ def grade_salary_join_stream_job(grades: DataFrame, salaries: DataFrame, output:
                                  hot_names: DataFrame | None = None) -> StreamingQuery:
     """Join two streams of (name, grade, ts) and (name, salary, ts) and write triples as they come.
 
-    `hot_names` (name, salts) spreads the pairs and state of dense names over several tasks.
+    `hot_names` (name, salts) spreads the pairs and state of dense names over several tasks; those
+    given at the first start hold as long as the checkpoint.
     """
+    if hot_names is not None:
+        hot_names = fixed_hot_keys(hot_names, checkpoint)
     joined = window_join_stream(grades.select("name", "grade", "ts"), salaries.select("name", "salary", "ts"),
                                 ["name"], "ts", "ts", size_ms=window_ms, delay=delay, hot_keys=hot_names)
     return start_rolling_text(_triples(joined), output, checkpoint, interval=interval, available_now=available_now)

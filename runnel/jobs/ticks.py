@@ -8,6 +8,8 @@ once as it appears and keeps both outputs exactly-once across restarts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runnel.operators import ticks as ops
 from runnel.sinks.text import write_rolling_text
 from runnel.sources.files import read_text_files, watch_text_files
+from runnel.sources.tables import stream_id
 
 
 def tick_files(files: DataFrame) -> DataFrame:
@@ -22,24 +25,28 @@ def tick_files(files: DataFrame) -> DataFrame:
     return files.select(F.col("rel_path").alias("file_name"), "content")
 
 
-def tick_ingest_job(spark: SparkSession, folder: str, output: str, quarantine: str) -> None:
-    """Parse every tick file under `folder`; write rendered records and quarantine malformed lines."""
+def tick_ingest_job(spark: SparkSession, folder: str, output: str, quarantine: str,
+                    columns: Sequence[str] = ops.TICK_FIELDS) -> None:
+    """Parse every tick file under `folder`; write rendered records and quarantine malformed lines.
+
+    `columns` names the five fields in the order in which the files hold them.
+    """
     lines = ops.tick_lines(tick_files(read_text_files(spark, [folder])))
-    ops.tick_quarantine(lines).write.mode("append").parquet(quarantine)
-    write_rolling_text(ops.render_ticks(ops.tick_records(lines)), output)
+    ops.tick_quarantine(lines, columns).write.mode("append").parquet(quarantine)
+    write_rolling_text(ops.render_ticks(ops.tick_records(lines, columns)), output)
 
 
-def write_tick_batch(records_out: str, quarantine_out: str):
+def write_tick_batch(records_out: str, quarantine_out: str, columns: Sequence[str] = ops.TICK_FIELDS):
     """A `foreachBatch` function writing one batch's records and malformed lines.
 
-    Each batch goes to its own `batch=N` folder of both outputs, replaced whole, so a replayed
+    Each batch goes to its own `batch=<stream>-N` folder of both outputs, replaced whole, so a replayed
     batch rewrites the same files and nothing is duplicated; an empty batch still writes its schema.
     """
     def write(files: DataFrame, batch_id: int) -> None:
         lines = ops.tick_lines(files).persist()
         try:
-            for frame, path in ((ops.tick_records(lines), records_out), (ops.tick_quarantine(lines), quarantine_out)):
-                frame.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+            for frame, path in ((ops.tick_records(lines, columns), records_out), (ops.tick_quarantine(lines, columns), quarantine_out)):
+                frame.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={stream_id(files.sparkSession)}-{batch_id}")
         finally:
             lines.unpersist()
 
@@ -48,10 +55,11 @@ def write_tick_batch(records_out: str, quarantine_out: str):
 
 def watch_tick_folder(spark: SparkSession, folder: str, records_out: str, quarantine_out: str, checkpoint: str,
                       interval: str = "10 seconds", available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      columns: Sequence[str] = ops.TICK_FIELDS) -> StreamingQuery:
     """Parse tick files as they appear under `folder` into Parquet records and quarantine."""
     files = tick_files(watch_text_files(spark, [folder], max_files_per_trigger=max_files_per_trigger))
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        write_tick_batch(records_out, quarantine_out))
+        write_tick_batch(records_out, quarantine_out, columns))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -46,21 +46,21 @@ def tick_records(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> Data
         "file_name", "line_no", *[parts[i].alias(f) for i, f in enumerate(columns)])
 
 
-def tick_quarantine(lines: DataFrame) -> DataFrame:
+def tick_quarantine(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
     """(file_name, line_no, line, fields) for every malformed line."""
-    return lines.where(F.col("fields") != len(TICK_FIELDS)).select("file_name", "line_no", "line", "fields")
+    return lines.where(F.col("fields") != len(columns)).select("file_name", "line_no", "line", "fields")
 
 
-def strict_tick_records(lines: DataFrame) -> DataFrame:
+def strict_tick_records(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
     """The records, or a failed job naming a malformed line if there is one.
 
     The check is a filter, which the optimizer keeps however few columns are selected afterwards.
     """
-    bad = F.col("fields") != len(TICK_FIELDS)
+    bad = F.col("fields") != len(columns)
     message = F.format_string("malformed tick line %s:%d (%d fields): %s",
                               "file_name", "line_no", "fields", "line")
     checked = lines.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return tick_records(checked)
+    return tick_records(checked, columns)
 
 
 def render_ticks(records: DataFrame) -> DataFrame:

@@ -45,6 +45,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/runnel/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose micro-batch is being processed, which lasts as long as its checkpoint.
+
+    Outside a stream it is "none".
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job finished writing the folder."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
 def local_path(path: str) -> str:
     """`path` without a `file:` scheme, for writers that only handle local or mounted folders."""
     if path.startswith("file://"):

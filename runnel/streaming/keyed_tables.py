@@ -7,7 +7,7 @@ with built-in DataFrame operators inside `foreachBatch`:
 * the state is a Parquet table, one version per batch (see `runnel.streaming.upsert`): running
   totals per key, or a key's last `size` values with their ranks for count windows;
 * the batch's rows are ranked and summed per key, offset by the previous state, and written to
-  `<output>/batch=N`, a folder replaced whole when the batch is replayed;
+  `<output>/batch=<stream>-N`, a folder replaced whole when the batch is replayed;
 * the new state version N is derived from version N-1 only.
 
 A batch replayed after a failure reads the same state version and rewrites the same output
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from runnel.operators.expand import expand_range
 from runnel.operators.keyed import Level, ordered_prefix
+from runnel.sources.tables import stream_id
 from runnel.streaming.upsert import read_table, write_version
 
 BatchFunction = Callable[[DataFrame, int], None]
@@ -35,7 +36,12 @@ BatchFunction = Callable[[DataFrame, int], None]
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
     # One folder per batch, replaced whole on a replay; an empty batch still writes its schema.
-    rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={stream_id(rows.sparkSession)}-{batch_id}")
+
+
+def _own(spark: SparkSession, state: str) -> str:
+    # A stream with a new checkpoint starts from nothing, whatever an earlier one left here.
+    return f"{state.rstrip('/')}/{stream_id(spark)}"
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
@@ -57,7 +63,7 @@ def running_sum_batches(keys: Sequence[str], order: Sequence[str], value: str, o
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            before = read_table(spark, state, before=batch_id)
+            before = read_table(spark, _own(spark, state), before=batch_id)
             local = ordered_prefix(batch, keys, order, value, levels).withColumn("_key", F.struct(*keys))
             sums = (batch.groupBy(F.struct(*keys).alias("_key"))
                     .agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("_sum")))
@@ -72,7 +78,7 @@ def running_sum_batches(keys: Sequence[str], order: Sequence[str], value: str, o
                     "_key", (F.col("_sum") + F.coalesce(F.col("_before"), F.lit(0))).alias("total"))
                 totals = before.join(changed.select("_key"), "_key", "left_anti").unionByName(changed)
             _write_batch(rows.select(*batch.columns, out), output, batch_id)
-            write_version(totals, state, batch_id, written)
+            write_version(totals, _own(spark, state), batch_id, written)
         finally:
             batch.unpersist()
 
@@ -95,7 +101,8 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = read_table(spark, state, before=batch_id)
+        batch = batch.persist()
+        before = read_table(spark, _own(spark, state), before=batch_id)
         x = batch.select(F.struct(*keys).alias("_key"), *order,
                          F.coalesce(F.col(value).cast("long"), F.lit(0)).alias("v"))
         ranked = x.withColumn("_r", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
@@ -133,9 +140,10 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
             tail = p.where(F.col("rank") > F.col("_top") - size).select("_key", "rank", "v")
             if before is not None:
                 tail = tail.unionByName(before.join(touched, "_key", "left_anti").select("_key", "rank", "v"))
-            write_version(tail, state, batch_id, written)
+            write_version(tail, _own(spark, state), batch_id, written)
         finally:
             p.unpersist()
+            batch.unpersist()
 
     return step
 
@@ -144,7 +152,7 @@ def _counts(batch: DataFrame, keys: list[str], state: str, batch_id: int) -> tup
     """(_key, _k rows in this batch, _n0 rows before it) per key of the batch, and the old state."""
     spark = batch.sparkSession
     counts = batch.groupBy(F.struct(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_k"))
-    before = read_table(spark, state, before=batch_id)
+    before = read_table(spark, _own(spark, state), before=batch_id)
     if before is None:
         return counts.withColumn("_n0", F.lit(0).cast("long")), None
     prior = before.select("_key", F.col("cnt").alias("_n0"))
@@ -171,13 +179,14 @@ def running_count_batches(keys: Sequence[str], state: str, sink: Callable[[DataF
     written: list[int] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         joined, before = _counts(batch, keys, state, batch_id)
         joined = joined.persist()
         try:
             rows = expand_range(joined, ["_key", "_n0"], "_k", "_i")
             sink(rows.select(*[F.col("_key")[k].alias(k) for k in keys],
                              (F.col("_n0") + F.col("_i")).alias(out)), batch_id)
-            write_version(_next_counts(joined, before), state, batch_id, written)
+            write_version(_next_counts(joined, before), _own(spark, state), batch_id, written)
         finally:
             joined.unpersist()
 
@@ -198,6 +207,7 @@ def count_window_of_ones_batches(keys: Sequence[str], state: str, sink: Callable
     written: list[int] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         joined, before = _counts(batch, keys, state, batch_id)
         joined = joined.withColumn("_first", F.expr(f"_n0 div {slide}") + 1).withColumn(
             "_fires", F.expr(f"(_n0 + _k) div {slide}") - F.expr(f"_n0 div {slide}")).persist()
@@ -206,7 +216,7 @@ def count_window_of_ones_batches(keys: Sequence[str], state: str, sink: Callable
             firing = F.col("_first") + F.col("_j") - 1
             sink(fired.select(*[F.col("_key")[k].alias(k) for k in keys], firing.cast("long").alias("firing"),
                               F.least(firing * slide, F.lit(size)).cast("long").alias(out)), batch_id)
-            write_version(_next_counts(joined, before), state, batch_id, written)
+            write_version(_next_counts(joined, before), _own(spark, state), batch_id, written)
         finally:
             joined.unpersist()
 

@@ -5,7 +5,8 @@ changed. `upsert_batches` merges them into a Parquet table: version N holds the
 whose key did not change plus the changed rows, so a key's row is replaced, never duplicated.
 Version N is written as the folder `<table>/version=N`, replaced whole, which makes a replayed
 batch (after a failure or restart) rewrite the same version from the same inputs: the result is
-exactly-once. Readers take the newest version, which appears only once its write has committed.
+exactly-once. Readers take the newest version whose write has committed. A stream with a new
+checkpoint continues the numbering where the table stands.
 
 Each batch rewrites the table, so the cost per batch grows with the number of keys, not with the
 stream; it suits tables of up to some millions of keys. Versions this run wrote are removed once
@@ -19,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.sources.tables import is_committed, stream_id
+
 VERSION = "version"
 
 
@@ -36,7 +39,7 @@ def table_versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}="):
+        if name.startswith(f"{VERSION}=") and is_committed(spark, f"{table.rstrip('/')}/{name}"):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -67,13 +70,26 @@ def write_version(df: DataFrame, table: str, version: int, written: list[int] |
         fs.delete(p, True)
 
 
+def _first_version(spark: SparkSession, table: str, batch_id: int) -> int:
+    """What to add to a batch's number to get its version; fixed at the stream's first batch."""
+    marker = f"{table.rstrip('/')}/_streams/{stream_id(spark)}"
+    if is_committed(spark, marker):
+        return spark.read.parquet(marker).first()[0]
+    versions = table_versions(spark, table)
+    first = versions[-1] + 1 - batch_id if versions else 0
+    spark.createDataFrame([(first,)], "first long").write.mode("overwrite").parquet(marker)
+    return first
+
+
 def upsert_batches(table: str, keys: Sequence[str], keep: int = 2) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function merging each batch of changed rows into the keyed table."""
     written: list[int] = []
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = read_table(spark, table, before=batch_id)
+        changed = changed.persist()
+        version = batch_id + _first_version(spark, table, batch_id)
+        previous = read_table(spark, table, before=version)
         current = changed
         if previous is not None:
             key = F.struct(*[F.col(k) for k in keys])
@@ -81,6 +97,9 @@ def upsert_batches(table: str, keys: Sequence[str], keep: int = 2) -> Callable[[
                     .join(changed.select(key.alias("_key")), "_key", "left_anti")
                     .drop("_key"))
             current = kept.unionByName(changed)
-        write_version(current, table, batch_id, written, keep)
+        try:
+            write_version(current, table, version, written, keep)
+        finally:
+            changed.unpersist()
 
     return merge

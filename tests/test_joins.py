@@ -33,13 +33,11 @@ def test_window_join_pairs(spark, max_pairs):
     assert {r.name for r in got.collect()} == {"tom"}
 
 
-@pytest.mark.parametrize("max_hot_groups", [100_000, 0], ids=["broadcast-lookup", "shuffled-lookup"])
-def test_salting_keeps_every_pair(spark, max_hot_groups):
+def test_salting_keeps_every_pair(spark):
     # One dense group: 40 x 30 pairs split over many salts must still give 1200 pairs, with copies.
     g = [("hot", 5, i % 4) for i in range(40)]
     s = [("hot", 7, 1000 + i) for i in range(30)]
-    got = window_join(_side(spark, g, "grade"), _side(spark, s, "salary"), ["name"], "ts", "ts", max_pairs=50,
-                      max_hot_groups=max_hot_groups)
+    got = window_join(_side(spark, g, "grade"), _side(spark, s, "salary"), ["name"], "ts", "ts", max_pairs=50)
     assert_same_rows(got.select("grade", "salary"), [(gv, sv) for _, _, gv in g for _, _, sv in s])
 
 
@@ -88,3 +86,13 @@ def test_generated_join_job_matches_duckdb(spark, sf0001):
 def test_late_join_rows_by_batch_matches_duckdb(spark, sf001):
     assert_same_rows(plans.late_join_rows_by_batch(spark, sf001),
                      duck_rows(sf001, plans.LATE_JOIN_ROWS_BY_BATCH_SQL, ("grades", "salaries")))
+
+
+def test_dense_group_spreads_over_its_salts(spark):
+    from pyspark.sql import functions as F
+
+    from runnel.operators.window_join import _salted
+
+    rows = spark.range(2000).select(F.lit("tom").alias("name"), (F.col("id") % 5).alias("grade"), F.xxhash64("id").alias("_row"))
+    hot = spark.createDataFrame([("tom", 100, True)], "name string, _salts long, _split_left boolean")
+    assert _salted(rows, hot, ["name"], F.col("_split_left")).select("_salt").distinct().count() > 95

@@ -46,4 +46,5 @@ def test_word_count_aggregates_before_shuffle(spark, sf0001):
 
 def test_visibility_filter_reaches_scan(spark, sf0001):
     plan = _plan(text.word_count(spark, sf0001))
-    assert "PushedFilters" in plan or "Filter" in plan
+    filters = [line for line in plan.splitlines() if "Filter" in line and "rel_path" in line]
+    assert any("RLIKE" in line for line in filters), plan

@@ -11,10 +11,10 @@ from datetime import datetime, timedelta
 import pytest
 from conftest import assert_same_rows
 
-from runnel.jobs import wordcount
+from runnel.jobs import joins, wordcount
 from runnel.operators.text import split_lines
 from runnel.operators.window_join import window_join_stream
-from runnel.sinks.text import read_text_output, write_rolling_text
+from runnel.sinks.text import read_text_output, write_rolling_text, write_rolling_text_batch
 from runnel.sources import pairs
 from runnel.sources.files import read_text_files, watch_text_files
 
@@ -36,7 +36,7 @@ def _folder():
     _write(f"{root}/in/.h/h.txt", b"hidden\n")
     _write(f"{root}/in/sub/_x.txt", b"hidden\n")
     _write(f"{root}/in/.part.txt.inprogress", b"hidden\n")
-    _write(f"{root}/in2/e.txt", b"e\n")
+    _write(f"{root}/in2/e.txt", b"e e\ne\n")
     return root
 
 
@@ -46,7 +46,7 @@ def test_read_folders(spark):
     got = split_lines(files, keep=("rel_path",))
     assert_same_rows(got, [("a.txt", 1, "a"), ("a.txt", 2, "b"), ("a.txt", 3, "c"), ("a.txt", 4, ""),
                            ("a.txt", 5, "d"), ("sub/deeper/b c+d.txt", 1, "Über x"), ("z.txt.gz", 1, "zz"),
-                           ("z.txt.gz", 2, "yy"), ("e.txt", 1, "e")])
+                           ("z.txt.gz", 2, "yy"), ("e.txt", 1, "e e"), ("e.txt", 2, "e")])
 
 
 def test_watch_reads_each_file_once_across_restarts(spark):
@@ -68,6 +68,67 @@ def test_watch_reads_each_file_once_across_restarts(spark):
                                                ("d2/b.txt", 1, "three"), ("d1/late.txt", 1, "late")])
 
 
+def test_watch_reads_files_of_any_date(spark):
+    root = tempfile.mkdtemp(prefix="dates-", dir="/tmp")
+    for name, date in [("new", time.time()), ("y1970", 86400.0), ("y2012", 1.33e9)]:
+        _write(f"{root}/in/{name}.txt", name.encode(), date)
+        for _ in range(2):
+            (watch_text_files(spark, [f"{root}/in"]).select("content").writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start().awaitTermination())
+    assert_same_rows(spark.read.parquet(f"{root}/out"), [("new",), ("y1970",), ("y2012",)])
+
+
+def test_lines_of_one_large_file_are_read_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="large-", dir="/tmp")
+    _write(f"{root}/in/a.txt", b"some words\r\n" * 50_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        lines = read_text_files(spark, [f"{root}/in"], by_line=True)
+        assert lines.rdd.getNumPartitions() > 3
+        assert lines.where("content = 'some words'").count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def _count_words(spark, root, folder, checkpoint):
+    wordcount.word_count_job(spark, [f"{root}/{folder}"], f"{root}/out", discovery_interval="1 second",
+                             checkpoint=f"{root}/{checkpoint}", available_now=True).awaitTermination()
+
+
+def test_watched_jobs_share_an_output(spark):
+    root = tempfile.mkdtemp(prefix="shared-", dir="/tmp")
+    _write(f"{root}/a/a.txt", b"alpha alpha")
+    _write(f"{root}/b/b.txt", b"beta")
+    _count_words(spark, root, "a", "ckpt-a")
+    _count_words(spark, root, "b", "ckpt-b")
+    _write(f"{root}/a/later.txt", b"alpha")
+    _count_words(spark, root, "a", "ckpt-a")
+    assert_same_rows(read_text_output(spark, f"{root}/out"), [("(alpha,1)",), ("(alpha,2)",), ("(beta,1)",), ("(alpha,3)",)])
+    with pytest.raises(ValueError, match="checkpoint"):
+        wordcount.word_count_job(spark, [f"{root}/a"], f"{root}/out", discovery_interval="1 second")
+
+
+def test_half_written_marker_does_not_block_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="marker-", dir="/tmp")
+    os.makedirs(f"{root}/_buckets/batch=none-0")
+    write_rolling_text_batch(spark.createDataFrame([("a\rb",)], "line string"), root, 0)
+    assert_same_rows(read_text_output(spark, root), [("a\rb",)])
+
+
+def test_salts_hold_as_long_as_the_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="salts-", dir="/tmp")
+    for salts, ms in ((1, 0), (8, 500)):
+        for side, col in (("g", "grade"), ("s", "salary")):
+            rows = [("tom", T0 + timedelta(milliseconds=ms + i), i) for i in range(6)]
+            spark.createDataFrame(rows, f"name string, ts timestamp, {col} int").coalesce(1).write.mode("append").parquet(f"{root}/{side}")
+        g = spark.readStream.schema("name string, ts timestamp, grade int").parquet(f"{root}/g")
+        s = spark.readStream.schema("name string, ts timestamp, salary int").parquet(f"{root}/s")
+        hot = spark.createDataFrame([("tom", salts)], "name string, salts int")
+        joins.grade_salary_join_stream_job(g, s, f"{root}/out", f"{root}/ckpt", available_now=True, hot_names=hot).awaitTermination()
+    assert read_text_output(spark, f"{root}/out").count() == 12 * 12
+
+
 def test_rolling_sink_rolls_and_reads_back(spark):
     root = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
     lines = [(f"line {i % 7}",) for i in range(100)]
@@ -82,12 +143,13 @@ def test_rolling_sink_rolls_and_reads_back(spark):
 
 def test_word_count_job_modes(spark):
     root = _folder()
-    for mode, want in [("batch", {"(a,1)", "(zz,1)", "(ber,1)", "(x,1)", "(e,1)"}),
-                       ("streaming", {"(a,1)", "(zz,1)", "(ber,1)", "(x,1)", "(e,1)"})]:
+    for mode, want in [("batch", {"(a,1)", "(zz,1)", "(ber,1)", "(x,1)", "(e,3)"}),
+                       ("streaming", {"(a,1)", "(zz,1)", "(ber,1)", "(x,1)", "(e,1)", "(e,2)", "(e,3)"})]:
         out = f"{root}/out-{mode}"
         wordcount.word_count_job(spark, [f"{root}/in", f"{root}/in2"], out, mode=mode)
         got = {r.line for r in read_text_output(spark, out).collect()}
         assert want <= got and "(hidden,1)" not in got
+        assert ("(e,1)" in got) == (mode == "streaming")
 
 
 T0 = datetime(2024, 1, 1)

@@ -101,3 +101,23 @@ def test_csv_reader_form(spark):
     with pytest.raises(Exception):
         read_tick_csv(spark, root).select("symbol").collect()
     assert read_tick_csv(spark, root, mode="PERMISSIVE").count() == 3
+
+
+def test_lone_carriage_returns_are_data(spark):
+    import os
+    import tempfile
+
+    from runnel.functions.numbers import decimal_or_null, long_or_null
+    from runnel.jobs.ticks import tick_ingest_job
+    from runnel.sinks.text import read_text_output
+
+    df = spark.createDataFrame([("12",), ("12\r",), (" 9 ",)], "v string")
+    assert [tuple(r) for r in df.select(long_or_null("v"), decimal_or_null("v").cast("int")).collect()] == [(12, 12), (None, None), (9, 9)]
+    root = tempfile.mkdtemp(prefix="ticks-", dir="/tmp")
+    os.makedirs(f"{root}/in")
+    with open(f"{root}/in/a.csv", "wb") as fh:
+        fh.write(b"A\rB,1,2.5,30,POS\n\r\r\n\n")
+    tick_ingest_job(spark, f"{root}/in", f"{root}/out", f"{root}/bad", columns=["symbol", "ts", "price", "volume", "mediaStatus"])
+    assert [r.line for r in read_text_output(spark, f"{root}/out").collect()] == [
+        "StockPrice(symbol=A\rB, ts=1, volume=30, price=2.5, mediaStatus=POS)"]
+    assert [(r.line_no, r.fields) for r in spark.read.parquet(f"{root}/bad").collect()] == [(2, 1)]
