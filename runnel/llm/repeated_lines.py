@@ -91,9 +91,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     close = halves.join(shared, "half", "left_semi").select("line").distinct()
     asked = stages.keep(first.join(close, "line", "left_semi").select("line", "first"), "asked")
-    # Each line is read where it first stands, so its words come once.
-    hashed = lines.select("place", F.col("line").alias("own"), F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    found = (hashed.join(asked, (F.col("own") == F.col("line")) & (F.col("place") == F.col("first"))).select("line", "words", "first"))
+    # Each line is read where it first stands, so its words come once and only the asked lines are cut.
+    here = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("no") == F.col("first.no"))
+    found = split.join(asked, here).select("line", F.transform(words, lambda w: F.xxhash64(w)).alias("words"), "first")
     near = stages.keep(_near_earlier(found, stages), "near")
 
     spare = first.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or n > 1").select("line", "first", "near")
