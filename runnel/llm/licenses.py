@@ -63,10 +63,8 @@ def detections(words: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _any_mark(words: Column) -> Column:
-    found = F.lit(False)
-    for mark in MARKS:
-        found = found | F.contains(words, F.lit(mark))
-    return found
+    # One pattern, since a filter pushed to the scan builds the canonical text again for each use.
+    return words.rlike("|".join(MARKS))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] | None = None) -> DataFrame:
