@@ -18,6 +18,7 @@ from runnel.operators import ticks as ops
 from runnel.sinks.text import write_rolling_text
 from runnel.sources.files import read_text_files, watch_text_files
 from runnel.sources.tables import stream_id
+from runnel.streaming.upsert import upsert_batches
 
 
 def tick_files(files: DataFrame) -> DataFrame:
@@ -63,3 +64,24 @@ def watch_tick_folder(spark: SparkSession, folder: str, records_out: str, quaran
         write_tick_batch(records_out, quarantine_out, columns))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def tick_table_job(files: DataFrame, output: str, rejected: str, columns: Sequence[str] = ops.TICK_FIELDS) -> None:
+    """Writes tick files (file_name, content) as one typed table without repeated ticks.
+
+    Unusable lines go to `rejected` with file name, line number, text and reason. `columns` is the
+    field order of files that don't name their own.
+    """
+    typed = ops.typed_lines(files, columns)
+    ops.distinct_ticks(typed).write.parquet(output)
+    typed.where("reason is not null").select("file_name", "line_no", "line", "reason").write.parquet(rejected)
+
+
+def watch_most_traded(spark: SparkSession, folder: str, table: str, checkpoint: str, interval: str = "10 seconds",
+                      available_now: bool = False, columns: Sequence[str] = ops.TICK_FIELDS) -> StreamingQuery:
+    """Keeps a table of turnover per hour and symbol as tick files appear; `most_traded` ranks it."""
+    turnover = ops.hourly_turnover(ops.typed_lines(tick_files(watch_text_files(spark, [folder])), columns))
+    writer = (turnover.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert_batches(table, ["hour_start", "symbol"])))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
