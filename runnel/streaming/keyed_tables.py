@@ -5,7 +5,7 @@ a stream touching millions of keys per batch cannot afford. Here every micro-bat
 with built-in DataFrame operators inside `foreachBatch`:
 
 * the state is a Parquet table, one version per batch (see `runnel.streaming.upsert`): running
-  totals per key, or a key's last `size` values with their ranks for count windows;
+  totals per key, and for count windows also those at which a key's open windows begin;
 * the batch's rows are ranked and summed per key, offset by the previous state, and written to
   `<output>/batch=<stream>-N`, a folder replaced whole when the batch is replayed;
 * the new state version N is derived from version N-1 only.
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators.expand import expand_range
@@ -86,13 +86,14 @@ def running_sum_batches(keys: Sequence[str], order: Sequence[str], value: str, o
 
 
 def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str, output: str, state: str,
-                         size: int = 250, slide: int = 150, out: str = "total") -> BatchFunction:
+                         size: int = 250, slide: int = 150, out: str = "total",
+                         levels: Sequence[Level] = ()) -> BatchFunction:
     """A `foreachBatch` function appending (keys..., firing, out) for every count-window firing.
 
     The n-th row of a key fires when n is a multiple of `slide`, summing the key's last min(n, size)
-    values (nulls add 0). State: each key's last `size` values with their ranks; the highest rank is
-    the key's row count. The firing sum is a difference of prefix sums over the kept values and the
-    batch's rows, which meet in a small aggregate as in `runnel.operators.keyed.count_window_sum`.
+    values (nulls add 0), which is the running sum at n less the one at n - size. State: per key the
+    running sum at its last row and at the rows where open windows begin. `levels` blocks the running
+    sums of a batch as in `runnel.operators.keyed`, for batches in which one key is very large.
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
@@ -103,46 +104,37 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
         spark = batch.sparkSession
         batch = batch.persist()
         before = read_table(spark, _own(spark, state), before=batch_id)
-        x = batch.select(F.struct(*keys).alias("_key"), *order,
-                         F.coalesce(F.col(value).cast("long"), F.lit(0)).alias("v"))
-        ranked = x.withColumn("_r", F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
-        if before is None:
-            new = ranked.select("_key", F.col("_r").cast("long").alias("rank"), "v")
-            combined = new.withColumn("_new", F.lit(True))
-        else:
-            touched = x.select("_key").distinct()
-            kept = before.join(touched, "_key", "left_semi")
-            seen = kept.groupBy("_key").agg(F.max("rank").alias("_seen"))
-            new = ranked.join(seen, "_key", "left").select(
-                "_key", (F.coalesce(F.col("_seen"), F.lit(0)) + F.col("_r")).cast("long").alias("rank"), "v")
-            combined = new.withColumn("_new", F.lit(True)).unionByName(
-                kept.select("_key", "rank", "v").withColumn("_new", F.lit(False)))
-        by_key = Window.partitionBy("_key")
-        p = (combined
-             .withColumn("_p", F.sum("v").over(by_key.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_top", F.max("rank").over(by_key))
-             .persist())
+        sums = ordered_prefix(batch, keys, order, value, levels).select(
+            F.struct(*keys).alias("_key"), F.col("_n").alias("rank"), F.col("_p").alias("sum"))
+        if before is not None:
+            last = before.groupBy("_key").agg(F.max(F.struct("rank", "sum")).alias("_last"))
+            sums = sums.join(last, "_key", "left").select(
+                "_key", *[(F.col(c) + F.coalesce(F.col(f"_last.{c}"), F.lit(0))).alias(c) for c in ("rank", "sum")])
+        new = sums.persist()
         try:
-            rank = F.col("rank")
-            fires = F.col("_new") & (rank % slide == 0)
-            opens = (rank + size) % slide == 0
+            rows = new.withColumn("_new", F.lit(True))
+            if before is not None:
+                rows = rows.unionByName(before.withColumn("_new", F.lit(False)))
+            fires = F.col("_new") & (F.col("rank") % slide == 0)
+            opens = (F.col("rank") + size) % slide == 0
             part = F.array(
-                F.when(fires, F.struct(F.expr(f"rank div {slide}").alias("firing"), F.col("_p").alias("amount"),
+                F.when(fires, F.struct(F.expr(f"rank div {slide}").alias("firing"), F.col("sum").alias("amount"),
                                        F.lit(1).alias("fired"))),
                 F.when(opens, F.struct(F.expr(f"(rank + {size}) div {slide}").alias("firing"),
-                                       (-F.col("_p")).alias("amount"), F.lit(0).alias("fired"))))
-            firings = (p.where(fires | opens).select("_key", F.explode(part).alias("c")).where(F.col("c").isNotNull())
+                                       (-F.col("sum")).alias("amount"), F.lit(0).alias("fired"))))
+            firings = (rows.where(fires | opens).select("_key", F.explode(part).alias("c")).where(F.col("c").isNotNull())
                        .groupBy("_key", F.col("c.firing").alias("firing"))
                        .agg(F.sum("c.amount").alias(out), F.max("c.fired").alias("fired"))
                        .where(F.col("fired") == 1))
             _write_batch(firings.select(*[F.col("_key")[k].alias(k) for k in keys], F.col("firing").cast("long"),
                                         F.col(out).cast("long")), output, batch_id)
-            tail = p.where(F.col("rank") > F.col("_top") - size).select("_key", "rank", "v")
-            if before is not None:
-                tail = tail.unionByName(before.join(touched, "_key", "left_anti").select("_key", "rank", "v"))
-            write_version(tail, _own(spark, state), batch_id, written)
+            last = rows.groupBy("_key").agg(F.max(F.struct("rank", "sum")).alias("_last"))
+            begun = rows.where(opens).join(last, "_key").where(
+                (F.col("rank") > F.col("_last.rank") - size) & (F.col("rank") < F.col("_last.rank")))
+            write_version(last.select("_key", "_last.*").unionByName(begun.select("_key", "rank", "sum")),
+                          _own(spark, state), batch_id, written)
         finally:
-            p.unpersist()
+            new.unpersist()
             batch.unpersist()
 
     return step
