@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from runnel.jobs import joins, wordcount
 from runnel.operators.text import split_lines
@@ -132,8 +133,7 @@ def test_salts_hold_as_long_as_the_checkpoint(spark):
 def test_rolling_sink_rolls_and_reads_back(spark):
     root = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
     lines = [(f"line {i % 7}",) for i in range(100)]
-    write_rolling_text(spark.createDataFrame(lines, "line string").repartition(2), root, max_bytes=200,
-                       line_bytes=10)
+    write_rolling_text(spark.createDataFrame(lines, "line string").repartition(2), root, max_bytes=20 * len("line 0\n"))
     buckets = [d for d in os.listdir(root) if d.startswith("bucket=")]
     assert len(buckets) == 1
     parts = [f for f in os.listdir(f"{root}/{buckets[0]}") if f.startswith("part-")]
@@ -141,6 +141,19 @@ def test_rolling_sink_rolls_and_reads_back(spark):
     assert_same_rows(read_text_output(spark, root), lines)
 
 
+@pytest.mark.parametrize("length", [0, 11, 70_000])
+def test_full_part_files_hold_about_a_mebibyte(spark, length):
+    root = tempfile.mkdtemp(prefix="roll-", dir="/tmp")
+    n = 6_000_000 // (length + 1)
+    lines = spark.range(0, n, 1, 2).select(F.repeat(F.lit("é" if length == 11 else "x"), length).alias("line"))
+    write_rolling_text(lines.unionByName(spark.createDataFrame([(None,), ("y" * 3_000_000,)], "line string").coalesce(1)), root)
+    sizes = sorted(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names if f.startswith("part-"))
+    assert sizes[-1] == 3_000_001
+    # Two tasks of plain lines and one that holds a null before the long line end in a smaller file each.
+    assert all(1 << 19 <= size <= 1 << 20 for size in sizes[3:-1]) and len(sizes) > 6
+    assert read_text_output(spark, root).count() == n + 2
+
+
 def test_word_count_job_modes(spark):
     root = _folder()
     for mode, want in [("batch", {"(a,1)", "(zz,1)", "(ber,1)", "(x,1)", "(e,3)"}),
