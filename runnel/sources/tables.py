@@ -6,7 +6,6 @@ read as Spark `TIMESTAMP` (UTC instants), which is what watermarks and windows n
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,15 +57,6 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
-def local_path(path: str) -> str:
-    """`path` without a `file:` scheme, for writers that only handle local or mounted folders."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, on whatever file system it names."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

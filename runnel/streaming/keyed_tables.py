@@ -5,7 +5,8 @@ a stream touching millions of keys per batch cannot afford. Here every micro-bat
 with built-in DataFrame operators inside `foreachBatch`:
 
 * the state is a Parquet table, one version per batch (see `runnel.streaming.upsert`): running
-  totals per key, and for count windows also those at which a key's open windows begin;
+  totals per key, and for count windows also those at which a key's open windows begin. A batch reads
+  and rewrites only the buckets that hold its keys;
 * the batch's rows are ranked and summed per key, offset by the previous state, and written to
   `<output>/batch=<stream>-N`, a folder replaced whole when the batch is replayed;
 * the new state version N is derived from version N-1 only.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from runnel.operators.expand import expand_range
 from runnel.operators.keyed import Level, ordered_prefix
 from runnel.sources.tables import stream_id
-from runnel.streaming.upsert import read_table, write_version
+from runnel.streaming.upsert import read_table, upsert
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -57,28 +58,24 @@ def running_sum_batches(keys: Sequence[str], order: Sequence[str], value: str, o
     `runnel.operators.keyed`, for batches in which one key is very large.
     """
     keys = list(keys)
-    written: list[int] = []
+    made: dict[str, int | None] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            before = read_table(spark, _own(spark, state), before=batch_id)
             local = ordered_prefix(batch, keys, order, value, levels).withColumn("_key", F.struct(*keys))
-            sums = (batch.groupBy(F.struct(*keys).alias("_key"))
-                    .agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("_sum")))
-            if before is None:
-                rows = local.withColumn(out, F.col("_p"))
-                totals = sums.select("_key", F.col("_sum").alias("total"))
-            else:
+            totals = (batch.groupBy(F.struct(*keys).alias("_key"))
+                      .agg(F.sum(F.coalesce(F.col(value).cast("long"), F.lit(0))).alias("total")))
+            rows = local.withColumn(out, F.col("_p"))
+            before = read_table(spark, _own(spark, state), before=batch_id, of=totals)
+            if before is not None:
                 prior = before.select("_key", F.col("total").alias("_before"))
-                rows = local.join(prior, "_key", "left").withColumn(
-                    out, F.col("_p") + F.coalesce(F.col("_before"), F.lit(0)))
-                changed = sums.join(prior, "_key", "left").select(
-                    "_key", (F.col("_sum") + F.coalesce(F.col("_before"), F.lit(0))).alias("total"))
-                totals = before.join(changed.select("_key"), "_key", "left_anti").unionByName(changed)
+                sum_before = F.coalesce(F.col("_before"), F.lit(0))
+                rows = local.join(prior, "_key", "left").withColumn(out, F.col("_p") + sum_before)
+                totals = totals.join(prior, "_key", "left").select("_key", (F.col("total") + sum_before).alias("total"))
             _write_batch(rows.select(*batch.columns, out), output, batch_id)
-            write_version(totals, _own(spark, state), batch_id, written)
+            upsert(totals, _own(spark, state), ["_key"], batch_id, made)
         finally:
             batch.unpersist()
 
@@ -98,12 +95,15 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
     keys = list(keys)
-    written: list[int] = []
+    made: dict[str, int | None] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        before = read_table(spark, _own(spark, state), before=batch_id)
+        touched = batch.select(F.struct(*keys).alias("_key")).distinct()
+        before = read_table(spark, _own(spark, state), before=batch_id, of=touched)
+        if before is not None:
+            before = before.join(touched, "_key", "left_semi")
         sums = ordered_prefix(batch, keys, order, value, levels).select(
             F.struct(*keys).alias("_key"), F.col("_n").alias("rank"), F.col("_p").alias("sum"))
         if before is not None:
@@ -131,8 +131,8 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
             last = rows.groupBy("_key").agg(F.max(F.struct("rank", "sum")).alias("_last"))
             begun = rows.where(opens).join(last, "_key").where(
                 (F.col("rank") > F.col("_last.rank") - size) & (F.col("rank") < F.col("_last.rank")))
-            write_version(last.select("_key", "_last.*").unionByName(begun.select("_key", "rank", "sum")),
-                          _own(spark, state), batch_id, written)
+            upsert(last.select("_key", "_last.*").unionByName(begun.select("_key", "rank", "sum")),
+                   _own(spark, state), ["_key"], batch_id, made)
         finally:
             new.unpersist()
             batch.unpersist()
@@ -140,23 +140,17 @@ def count_window_batches(keys: Sequence[str], order: Sequence[str], value: str,
     return step
 
 
-def _counts(batch: DataFrame, keys: list[str], state: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """(_key, _k rows in this batch, _n0 rows before it) per key of the batch, and the old state."""
-    spark = batch.sparkSession
-    counts = batch.groupBy(F.struct(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_k"))
-    before = read_table(spark, _own(spark, state), before=batch_id)
-    if before is None:
-        return counts.withColumn("_n0", F.lit(0).cast("long")), None
-    prior = before.select("_key", F.col("cnt").alias("_n0"))
-    joined = counts.join(prior, "_key", "left").withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0).cast("long")))
-    return joined, before
+def _counts(batch: DataFrame, keys: list[str]) -> DataFrame:
+    return batch.groupBy(F.struct(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_k"))
 
 
-def _next_counts(joined: DataFrame, before: DataFrame | None) -> DataFrame:
-    new = joined.select("_key", (F.col("_n0") + F.col("_k")).alias("cnt"))
+def _after(counts: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """(_key, _k rows in this batch, _n0 rows before it) per key of the batch."""
+    before = read_table(counts.sparkSession, state, before=batch_id, of=counts)
     if before is None:
-        return new
-    return before.join(new.select("_key"), "_key", "left_anti").unionByName(new)
+        return counts.withColumn("_n0", F.lit(0).cast("long"))
+    prior = before.select("_key", F.col("cnt").alias("_n0"))
+    return counts.join(prior, "_key", "left").withColumn("_n0", F.coalesce(F.col("_n0"), F.lit(0).cast("long")))
 
 
 def running_count_batches(keys: Sequence[str], state: str, sink: Callable[[DataFrame, int], None],
@@ -168,19 +162,19 @@ def running_count_batches(keys: Sequence[str], state: str, sink: Callable[[DataF
     ranges are expanded in chunks spread over all tasks.
     """
     keys = list(keys)
-    written: list[int] = []
+    made: dict[str, int | None] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        joined, before = _counts(batch, keys, state, batch_id)
-        joined = joined.persist()
+        counts = _counts(batch, keys).persist()
         try:
+            joined = _after(counts, _own(spark, state), batch_id)
             rows = expand_range(joined, ["_key", "_n0"], "_k", "_i")
             sink(rows.select(*[F.col("_key")[k].alias(k) for k in keys],
                              (F.col("_n0") + F.col("_i")).alias(out)), batch_id)
-            write_version(_next_counts(joined, before), _own(spark, state), batch_id, written)
+            upsert(joined.select("_key", (F.col("_n0") + F.col("_k")).alias("cnt")), _own(spark, state), ["_key"], batch_id, made)
         finally:
-            joined.unpersist()
+            counts.unpersist()
 
     return step
 
@@ -196,20 +190,21 @@ def count_window_of_ones_batches(keys: Sequence[str], state: str, sink: Callable
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
     keys = list(keys)
-    written: list[int] = []
+    made: dict[str, int | None] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        joined, before = _counts(batch, keys, state, batch_id)
-        joined = joined.withColumn("_first", F.expr(f"_n0 div {slide}") + 1).withColumn(
-            "_fires", F.expr(f"(_n0 + _k) div {slide}") - F.expr(f"_n0 div {slide}")).persist()
+        counts = _counts(batch, keys).persist()
         try:
-            fired = expand_range(joined, ["_key", "_first"], "_fires", "_j")
+            joined = _after(counts, _own(spark, state), batch_id)
+            due = joined.withColumn("_first", F.expr(f"_n0 div {slide}") + 1).withColumn(
+                "_fires", F.expr(f"(_n0 + _k) div {slide}") - F.expr(f"_n0 div {slide}"))
+            fired = expand_range(due, ["_key", "_first"], "_fires", "_j")
             firing = F.col("_first") + F.col("_j") - 1
             sink(fired.select(*[F.col("_key")[k].alias(k) for k in keys], firing.cast("long").alias("firing"),
                               F.least(firing * slide, F.lit(size)).cast("long").alias(out)), batch_id)
-            write_version(_next_counts(joined, before), _own(spark, state), batch_id, written)
+            upsert(joined.select("_key", (F.col("_n0") + F.col("_k")).alias("cnt")), _own(spark, state), ["_key"], batch_id, made)
         finally:
-            joined.unpersist()
+            counts.unpersist()
 
     return step

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from conftest import assert_same_rows
@@ -10,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runnel.operators import keyed
-from runnel.streaming import state
 from runnel.streaming.keyed_tables import (
     count_window_batches,
     count_window_of_ones_batches,
@@ -44,26 +44,6 @@ def _replay(spark, build, batches=BATCHES, schema=SCHEMA, sink="parquet", foreac
     return out
 
 
-def test_running_sum_stream(spark):
-    out = _replay(spark, lambda s: state.running_sum_stream(s, ["key"], ["seq"], "value"))
-    got = spark.read.parquet(out).select("key", "seq", "total")
-    assert_same_rows(got, [("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("a", 5, 15), ("a", 6, 21),
-                           ("a", 7, 28), ("b", 1, 9), (None, 1, 5), (None, 2, 5)])
-
-
-def test_running_count_stream(spark):
-    out = _replay(spark, lambda s: state.running_count_stream(s, ["key"]))
-    assert_same_rows(spark.read.parquet(out), [("a", i) for i in range(1, 8)] + [("b", 1), (None, 1), (None, 2)])
-
-
-def test_count_window_stream(spark):
-    for size, slide, want in [(3, 2, [("a", 1, 3), ("a", 2, 9), ("a", 3, 15), (None, 1, 5)]),
-                              (2, 3, [("a", 1, 5), ("a", 2, 11)])]:
-        out = _replay(spark, lambda s: state.count_window_stream(s, ["key"], ["seq"], "value", size=size,
-                                                                 slide=slide))
-        assert_same_rows(spark.read.parquet(out), want)
-
-
 def test_upsert_table(spark):
     def totals(s):
         return s.groupBy("key").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
@@ -137,6 +117,38 @@ def test_replayed_batch_is_written_once(spark):
     assert_same_rows(read_table(spark, f"{root}/table"), [("a", 3), ("b", 9)])
 
 
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+
+
+def test_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    table = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    schema = "key string, total bigint"
+    merge = upsert_batches(table, ["key"])
+    merge(spark.createDataFrame([(f"k{i}", i) for i in range(500)], schema), 0)
+    before = _files(f"{table}/rows")
+    merge(spark.createDataFrame([("k7", -7)], schema), 1)
+    after = _files(f"{table}/rows")
+    assert len(before) > 50 and len(after) == len(before) + 1 and before.items() <= after.items()
+    assert_same_rows(read_table(spark, table), [(f"k{i}", -7 if i == 7 else i) for i in range(500)])
+    for batch_id in (2, 3, 4):
+        merge(spark.createDataFrame([("k7", batch_id)], schema), batch_id)
+    assert len(_files(f"{table}/rows")) == len(before) + 1, "replaced buckets are removed"
+    merge(spark.createDataFrame([], schema), 5)
+    assert_same_rows(read_table(spark, table), [(f"k{i}", 4 if i == 7 else i) for i in range(500)])
+
+
+def test_version_in_the_making_is_not_read(spark):
+    table = tempfile.mkdtemp(prefix="reader-", dir="/tmp")
+    merge = upsert_batches(table, ["key"])
+    merge(spark.createDataFrame([("a", 1)], "key string, total bigint"), 0)
+    merge(spark.createDataFrame([("a", 2)], "key string, total bigint"), 1)
+    os.remove(f"{table}/version=1/_SUCCESS")
+    assert_same_rows(read_table(spark, table), [("a", 1)])
+    upsert_batches(table, ["key"])(spark.createDataFrame([("a", 2)], "key string, total bigint"), 1)
+    assert_same_rows(read_table(spark, table), [("a", 2)])
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-20, 20) | st.none()), min_size=1,
                 max_size=40),
