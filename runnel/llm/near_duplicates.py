@@ -9,6 +9,8 @@ sets, and those at `SIMILARITY` or more are linked.
 
 Copies of one text count as one. In a band, each text is compared with the smallest key, and those
 that are unlike it with the largest one, so a band with n texts makes at most 2 n comparisons.
+Where a band then still holds several classes, each text is compared with members of other classes drawn
+anew for every band: two texts alike share about eight bands, so one of the draws links their classes.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from runnel.sources.tables import load_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
+# Draws of two texts from each band that holds several classes.
+DRAWS = 3
 _BATCH_BYTES = 1 << 21
 
 
@@ -126,6 +130,18 @@ def _similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _between_classes(shared: DataFrame, roots: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
+    """Texts (`key`, `root`) of bands that hold several classes, and pairs (`a`, `b`) of them to compare."""
+    held = stages.keep(shared.join(roots, shared.key == roots.node, "left").select("band", "key", F.coalesce("root", "key").alias("root")), "held")
+    several = held.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("band")
+    mixed = stages.keep(held.join(several, "band"), "mixed")
+    places = [F.struct(F.xxhash64("key", "band", F.lit(i)).alias("at"), "key", "root") for i in range(DRAWS)]
+    drawn = mixed.groupBy("band").agg(F.array(*[end(place) for place in places for end in (F.min, F.max)]).alias("drawn"))
+    pairs = mixed.join(drawn, "band").select("key", "root", F.explode("drawn").alias("other")).where("root <> other.root")
+    return mixed.select("key", "root").distinct(), pairs.select(
+        F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The class of each document: `id_col`, `text_key` (hash of its text), `class_id` and `class_key`.
 
@@ -141,7 +157,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     bands = stages.keep(texts.select("key", "text").mapInArrow(_bands, "key long, bands array<long>")
                         .select("key", F.explode("bands").alias("band")), "bands")
     ends = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    tries = stages.keep(bands.join(ends, "band").select("key", "low", "high").distinct(), "tries")
+    shared = stages.keep(bands.join(ends, "band"), "shared")
+    stages.drop("bands")
+    tries = stages.keep(shared.select("key", "low", "high").distinct(), "tries")
 
     wanted = tries.select("key").distinct().join(copies, "key")
     one = texts.join(wanted.withColumnRenamed("id", "first"), "key").where("id <=> first").select("key", "text")
@@ -158,7 +176,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     high = alike(unlike.select(F.col("key").alias("a"), F.col("high").alias("b")).distinct())
     roots = components(low.unionByName(high), stages)
 
-    named = copies.join(roots, copies.key == roots.node, "left").select("key", "id", F.coalesce("root", "key").alias("root"))
+    rooted, pairs = _between_classes(shared.select("band", "key"), roots, stages)
+    more = alike(stages.keep(pairs, "pairs"))
+    joined = (more.join(rooted.toDF("a", "root_a"), "a").join(rooted.toDF("b", "root_b"), "b")
+              .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    tops = components(joined, Stages(docs.sparkSession, "near-duplicate-classes")).toDF("class", "top")
+
+    named = copies.join(roots, copies.key == roots.node, "left").select("key", "id", F.coalesce("root", "key").alias("class"))
+    named = named.join(tops, "class", "left").select("key", "id", F.coalesce("top", "class").alias("root"))
     classes = named.groupBy("root").agg(F.min("id").alias("class_id"))
     named = named.join(classes, "root").select("key", "class_id", "root")
     return keys.join(named, "key").select(F.col("id").alias(id_col), F.col("key").alias("text_key"), "class_id", F.col("root").alias("class_key"))

@@ -52,6 +52,17 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_copies_are_found_among_texts_with_a_long_common_part(spark):
+    rng = random.Random(9)
+    common = " ".join(f"c{i}" for i in range(200))
+    rows = []
+    for i in range(120):
+        own = [f"d{i}-{j}" for j in range(rng.choice([40, 60, 80]))]
+        rows += [(2 * i, f"{common} {' '.join(own)}"), (2 * i + 1, f"{common} {' '.join(own[:-5])} changed")]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == classes(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
