@@ -8,14 +8,14 @@ into bands; documents that share a band are compared by the exact Jaccard simila
 sets, and those at `SIMILARITY` or more are linked.
 
 Copies of one text count as one. In a band, each text is compared with the smallest key, and those
-that are unlike it with the largest one, so a band with n texts makes at most 2 n comparisons.
-Where a band then still holds several classes, each text is compared with members of other classes drawn
-anew for every band: two texts alike share about eight bands, so one of the draws links their classes.
+that are unlike it with the largest one, which joins most copies at 2 n comparisons for n texts. Where a
+band then still holds several classes, all its texts are compared: they are dealt into blocks, every two
+blocks meet in a task, and one matrix product counts the shingles that each pair shares.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from runnel.sources.tables import load_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
-# Draws of two texts from each band that holds several classes.
-DRAWS = 3
+# A block of a band holds about so many texts and so many shingles at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 _BATCH_BYTES = 1 << 21
 
 
@@ -130,16 +130,71 @@ def _similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _between_classes(shared: DataFrame, roots: DataFrame, stages: Stages) -> tuple[DataFrame, DataFrame]:
-    """Texts (`key`, `root`) of bands that hold several classes, and pairs (`a`, `b`) of them to compare."""
-    held = stages.keep(shared.join(roots, shared.key == roots.node, "left").select("band", "key", F.coalesce("root", "key").alias("root")), "held")
-    several = held.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("band")
-    mixed = stages.keep(held.join(several, "band"), "mixed")
-    places = [F.struct(F.xxhash64("key", "band", F.lit(i)).alias("at"), "key", "root") for i in range(DRAWS)]
-    drawn = mixed.groupBy("band").agg(F.array(*[end(place) for place in places for end in (F.min, F.max)]).alias("drawn"))
-    pairs = mixed.join(drawn, "band").select("key", "root", F.explode("drawn").alias("other")).where("root <> other.root")
-    return mixed.select("key", "root").distinct(), pairs.select(
-        F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+def shared_shingles(texts: pa.ListArray) -> np.ndarray:
+    """How many shingles each two different texts have in common; the diagonal has no meaning."""
+    n = len(texts)
+    owner = np.repeat(np.arange(n), texts.value_lengths().to_numpy())
+    _, column, times = np.unique(texts.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # What only one text holds is shared by none.
+    held = times[column] > 1
+    owner, column = owner[held], (np.cumsum(times > 1) - 1)[column[held]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((n, min(width, int(column[-1]) + 1 - start)), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _links(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that joins the classes of texts (`class`, `shingles`) by all pairs that are alike.
+
+    It gives one link (`a`, `b`) at most for each class, to the smallest class it is joined with.
+    """
+    def link(texts: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        shingles = texts.column("shingles").combine_chunks()
+        classes, own = np.unique(texts.column("class").to_numpy(), return_inverse=True)
+        size = shingles.value_lengths().to_numpy().astype(float)
+        shared = shared_shingles(shingles)
+        a, b = np.nonzero(shared / (size[:, None] + size - shared) >= similarity)
+        a, b = own[a], own[b]
+        top = np.arange(len(classes))
+        while True:
+            new = top.copy()
+            np.minimum.at(new, a, top[b])
+            new = new[new]
+            if (new == top).all():
+                break
+            top = new
+        moved = top != np.arange(len(classes))
+        return pa.table({"a": classes[moved], "b": classes[top[moved]]})
+    return link
+
+
+def _between_classes(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float, stages: Stages) -> DataFrame:
+    """Links (`a`, `b`) between classes that have texts alike in a band, by all pairs of the bands' texts."""
+    texts = sets.select("key", F.size("shingles").alias("size")).join(roots, F.col("key") == F.col("node"), "left")
+    held = stages.keep(shared.distinct().join(texts.select("key", "size", F.coalesce("root", "key").alias("class")), "key"), "held")
+    # Two texts alone in a band were compared before; bands with the same texts need one look.
+    several = (held.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"),
+        F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y"))
+        .where("low <> high and n > 2").groupBy("n", "size", "x", "y").agg(F.min("band").alias("band")))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    dealt = held.drop("size").join(several.select("band", blocks.alias("blocks")), "band").withColumn(
+        "block", F.pmod(F.xxhash64("key", "band"), "blocks").cast("int"))
+    # A single block meets itself; of more, each meets every other, and its own texts with them.
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    met = dealt.withColumn("other", F.explode(others)).select(
+        "key", "class", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    groups = met.join(sets, "key").select("band", "i", "j", "class", "shingles").groupBy("band", "i", "j")
+    return stages.keep(groups.applyInArrow(_links(similarity), "a long, b long"), "between")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -176,10 +231,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     high = alike(unlike.select(F.col("key").alias("a"), F.col("high").alias("b")).distinct())
     roots = components(low.unionByName(high), stages)
 
-    rooted, pairs = _between_classes(shared.select("band", "key"), roots, stages)
-    more = alike(stages.keep(pairs, "pairs"))
-    joined = (more.join(rooted.toDF("a", "root_a"), "a").join(rooted.toDF("b", "root_b"), "b")
-              .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    joined = _between_classes(shared.select("band", "key"), roots, sets, similarity, stages)
     tops = components(joined, Stages(docs.sparkSession, "near-duplicate-classes")).toDF("class", "top")
 
     named = copies.join(roots, copies.key == roots.node, "left").select("key", "id", F.coalesce("root", "key").alias("class"))

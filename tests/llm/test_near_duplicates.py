@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from runnel.llm.near_duplicates import near_duplicate_classes, one_of_each_class, registers, shingles
+from runnel.llm.near_duplicates import near_duplicate_classes, one_of_each_class, registers, shared_shingles, shingles
 
 
 def sets(text):
@@ -63,6 +63,28 @@ def test_copies_are_found_among_texts_with_a_long_common_part(spark):
     assert {r.doc_id: r.class_id for r in got} == classes(rows)
 
 
+def test_copies_that_are_alike_only_through_their_original(spark):
+    # Made-up texts: each copy has other words replaced, so two copies are less alike than the bound.
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 1201):
+        copy = list(original)
+        for at in rng.sample(range(5, 295, 5), 5):
+            copy[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {r.class_id for r in got} == {0}
+
+
+def test_shared_shingles_equal_set_intersections():
+    rng = random.Random(6)
+    sets = [rng.sample(range(-9000, 9000), rng.choice([0, 1, 3000, 6000])) for _ in range(12)]
+    got = shared_shingles(pa.array(sets, pa.list_(pa.int32())))
+    assert all(got[i, j] == len(set(a) & set(b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
