@@ -4,21 +4,21 @@ Documents fall into cells of source, language and topic. Iterative proportional
 cells' token weights to each target marginal in turn until all three hold. The ratio of a cell's
 fitted weight to its tokens, scaled to the wanted sample size, is the chance to keep a document.
 
-Each dimension has at most `MAX_LEVELS` levels with a target of their own: the largest ones. The rest
-share one level, so the table of cells has a fixed bound however many sources a corpus has.
+Every level has a target of its own, however many sources a corpus has: the cells stay a distributed
+table, and the driver sees one sum for each pair of a language and a topic.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.llm.common import Stages, whole_text
 from runnel.sources.tables import load_table
 
-MAX_LEVELS = 200
 REST = "\0rest"
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -48,8 +48,7 @@ def token_count(text: Column) -> Column:
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target shares (`level`, `target`) that flatten a dimension: token shares to a power under 1."""
-    sizes = (cells.groupBy(F.col(dimension).alias("level")).agg(F.sum("tokens").alias("n"))
-             .orderBy(F.desc("n"), "level").limit(MAX_LEVELS))
+    sizes = cells.groupBy(F.col(dimension).alias("level")).agg(F.sum("tokens").alias("n"))
     return sizes.select("level", F.pow("n", F.lit(power)).alias("target"))
 
 
@@ -59,22 +58,45 @@ def fit_rates(cells: DataFrame, sample: float, stages: Stages, rounds: int = 12)
     Targets are relative weights per level. `sample` is the wanted share of all tokens; a cell that
     would need more than all its documents keeps all of them and the others make up for it.
     """
-    # The cells are few by construction, so one task holds them and no step of the fit shuffles.
-    everything = Window.partitionBy(F.lit(1))
-    target = lambda d: F.coalesce(f"{d}_target", F.min(f"{d}_target").over(everything), F.lit(1.0))
-    fitted = cells.coalesce(1).withColumn("weight", F.col("tokens")).withColumns({f"{d}_target": target(d) for d in DIMENSIONS})
-    for i in range(rounds):
-        for d in DIMENSIONS:
-            level = F.sum("weight").over(Window.partitionBy(d))
-            fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{d}_target") / level)
-        if i % 4 == 3:  # a short plan for each job
-            fitted = stages.keep(fitted, f"fit-{i}").coalesce(1)
-    fitted = fitted.withColumn("rate", F.col("weight") / F.col("tokens"))
-    wanted = F.lit(sample) * F.sum("tokens").over(everything)
+    spark = cells.sparkSession
+    least = cells.agg(*[F.min(f"{d}_target").alias(d) for d in DIMENSIONS]).first()
+    cells = stages.keep(cells.withColumns({f"{d}_target": F.coalesce(f"{d}_target", F.lit(least[d]), F.lit(1.0)) for d in DIMENSIONS}), "cells")
+
+    def by_source(factors: list[tuple]) -> DataFrame:
+        """Cells with `factor` and `next`, and `scale`, by which `factor` makes their source meet its target."""
+        table = spark.createDataFrame(factors, "_l string, _t string, factor double, next double")
+        held = cells.join(F.broadcast(table), (F.col("lang") == F.col("_l")) & (F.col("topic") == F.col("_t"))).drop("_l", "_t")
+        sums = held.groupBy(F.col("source").alias("_s")).agg(F.sum(F.col("tokens") * F.col("factor")).alias("level"))
+        return held.join(sums, F.col("source") == F.col("_s")).withColumn("scale", F.col("source_target") / F.col("level"))
+
+    # A cell's weight is its tokens times a factor of its source and one of its language and topic.
+    pairs = cells.groupBy("lang", "topic").agg(F.first("lang_target").alias("of_lang"), F.first("topic_target").alias("of_topic")).collect()
+    targets = {(r.lang, r.topic): (r.of_lang, r.of_topic) for r in pairs}
+    factors = [(*pair, 1.0, 1.0) for pair in targets]
     for _ in range(rounds):
-        kept = F.sum(F.col("tokens") * F.least("rate", F.lit(1.0))).over(everything)
-        fitted = fitted.withColumn("rate", F.col("rate") * wanted / kept)
-    return fitted.withColumn("rate", F.least("rate", F.lit(1.0)))
+        factors = [(lang, topic, after, after) for lang, topic, _, after in factors]
+        sums = by_source(factors).groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("scale") * F.col("factor")).alias("n")).collect()
+        weight = {(r.lang, r.topic): r.n for r in sums}
+        change = dict.fromkeys(weight, 1.0)
+        for side in (0, 1):
+            level = Counter()
+            for pair, n in weight.items():
+                level[pair[side]] += n * change[pair]
+            change = {pair: x * targets[pair][side] / level[pair[side]] for pair, x in change.items()}
+        factors = [(lang, topic, factor, factor * change[lang, topic]) for lang, topic, factor, _ in factors]
+    fitted = stages.keep(by_source(factors).withColumn("rate", F.col("scale") * F.col("next")).select(*cells.columns, "rate"), "fitted")
+
+    # Cells that need all their documents are set apart until the others make up the rest.
+    total, free = fitted.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("rate"))).first()
+    whole, scale = 0.0, 1.0
+    while free:
+        scale = (sample * total - whole) / free
+        full = F.col("rate") * scale >= 1
+        before = whole
+        whole, free = fitted.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0.0)), F.sum(F.when(~full, F.col("tokens") * F.col("rate")))).first()
+        if whole == before:
+            break
+    return fitted.withColumn("rate", F.least(F.col("rate") * scale, F.lit(1.0)))
 
 
 def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", power: float = 0.7,
@@ -94,19 +116,14 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         level("source").alias("source"), level("lang").alias("lang"), topic_of(text).alias("topic"), token_count(text).alias("tokens")))
     stages = Stages(spark, "mixing")
     counted = stages.keep(placed.groupBy("_cell.source", "_cell.lang", "_cell.topic").agg(F.sum("_cell.tokens").alias("tokens")), "counts")
-    cells, known = counted, {}
+    cells = counted.select("*", *[F.col(d).alias(f"_{d}") for d in DIMENSIONS])
     for d in DIMENSIONS:
         given = (targets or {}).get(d)
-        known[d] = (spark.createDataFrame(list(given.items()), "level string, target double") if given
-                    else stages.keep(tempered_targets(counted, d, power), f"{d}-targets"))
-        cells = _with_target(cells, known[d], d)
-    merged = cells.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"), *[F.first(f"{d}_target").alias(f"{d}_target") for d in DIMENSIONS])
-    rates = stages.keep(fit_rates(merged, sample, stages).select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("rate").alias("_rate")), "rates")
-    for d in DIMENSIONS:
-        names = known[d].select(F.col("level").alias(f"_{d}"))
-        placed = placed.join(F.broadcast(names), F.col(f"_cell.{d}") == F.col(f"_{d}"), "left")
-    placed = placed.withColumns({f"_{d}": F.coalesce(f"_{d}", F.lit(REST)) for d in DIMENSIONS})
-    placed = placed.join(F.broadcast(rates), [f"_{d}" for d in DIMENSIONS])
+        known = spark.createDataFrame(list(given.items()), "level string, target double") if given else tempered_targets(counted, d, power)
+        cells = _with_target(cells, known, d)
+    rates = stages.keep(fit_rates(cells, sample, stages).select(*[f"_{d}" for d in DIMENSIONS], F.col("rate").alias("_rate")), "rates")
+    # Spark broadcasts the rates while they are under its threshold and shuffles beyond.
+    placed = placed.join(rates, reduce(lambda a, b: a & b, [F.col(f"_cell.{d}") == F.col(f"_{d}") for d in DIMENSIONS]))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 53)) / F.lit(float(1 << 53))
     mix = F.struct("_cell.source", "_cell.lang", "_cell.topic", "_cell.tokens", F.col("_rate").alias("rate")).alias("_mix")
     return placed.where(draw < F.col("_rate")).select(*[docs[c] for c in docs.columns], mix)
@@ -115,7 +132,7 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _with_target(cells: DataFrame, targets: DataFrame, dimension: str) -> DataFrame:
     """Cells with the dimension's target; levels without one become the level `REST`, without a target."""
     known = targets.select(F.col("level").alias(dimension), F.col("target").alias(f"{dimension}_target"))
-    joined = cells.join(F.broadcast(known), dimension, "left")
+    joined = cells.join(known, dimension, "left")
     return joined.withColumn(dimension, F.when(F.col(f"{dimension}_target").isNull(), REST).otherwise(F.col(dimension)))
 
 

@@ -32,6 +32,14 @@ def test_sample_follows_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, sample_to_targets(docs, sample=0.15, targets={"source": {"hot": 1.0, "rare": 1.0}}).collect()))
 
 
+def test_many_sources_of_equal_size_have_equal_rates(spark):
+    rows = [(i, "a b c", f"s{i % 1000}", "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = sample_to_targets(docs, sample=0.5).collect()
+    assert 1850 < len(got) < 2150
+    assert all(abs(r._mix.rate - 0.5) < 1e-9 for r in got)
+
+
 def test_empty_table_and_missing_columns(spark):
     assert sample_to_targets(spark.createDataFrame([], "doc_id long, text string, source string, lang string")).count() == 0
     assert sample_to_targets(spark.createDataFrame([(1, "a")], "doc_id long, text string"), sample=1.0).count() == 1
