@@ -7,6 +7,9 @@ hashed and meet in aggregates that keep the earliest line, so no pairs are built
 
 Only lines that share a head or a tail with another line get their variants listed: one edit leaves
 the first or the last quarter of the words as it was, so no near line is lost by that.
+
+Short lines are compared as a whole only, since one word is much of what they say. In scripts written
+without spaces each character stands as a word and counts as half of one.
 """
 
 from __future__ import annotations
@@ -22,8 +25,26 @@ from runnel.llm.common import Stages, whole_text
 from runnel.llm.fingerprints import Fingerprints
 from runnel.sources.tables import load_table
 
-# Shorter lines repeat by chance and are left alone.
+# Shorter lines are removed only if they equal an earlier one.
 MIN_WORDS = 5
+# Lines under both bounds, such as a brace or the last word of a paragraph, repeat by chance and stay.
+REPEAT_WORDS, REPEAT_LETTERS = 3, 12
+# Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]"
+
+
+def _words(line: Column) -> Column:
+    """The line's words in lower case; characters of scripts without spaces are words of their own."""
+    # Those characters take three bytes or more, so most lines need no search for them.
+    wide = F.octet_length(line) >= F.length(line) + 2
+    parted = F.when(wide, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    return F.filter(F.split(F.lower(parted), r"\s+"), lambda w: w != "")
+
+
+def _length(line: Column, words: Column) -> Column:
+    """How many words the line is long, with two characters of a script without spaces for one."""
+    wide = F.octet_length(line) >= F.length(line) + 2
+    return F.size(words) - F.when(wide, F.regexp_count(line, F.lit(UNSPACED))).otherwise(0) / 2
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -75,17 +96,22 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Lines are parted by line feeds; words by white space, compared in lower case. Earlier means a
     smaller id, then a smaller line number; copies of a line inside one document count. Lines under
-    `min_words` words stay. All columns stay, and `_lines` is added: `total` and `removed`. Null and
-    empty texts stay as they are. Repeated rows (equal id and text) are treated alike: what one
-    keeps, the other keeps. Null ids come first.
+    `min_words` words go only if they equal an earlier line, and stay if they have under `REPEAT_WORDS`
+    words and under `REPEAT_LETTERS` letters or digits. All columns stay, and `_lines` is added: `total`
+    and `removed`. Null and empty texts stay as they are. Repeated rows (equal id and text) are treated
+    alike: what one keeps, the other keeps. Null ids come first.
     """
     stages = Stages(docs.sparkSession, "repeated-lines")
     key = F.xxhash64(whole_text(text_col))
     split = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(F.split(whole_text(text_col), "\n", -1)).alias("no", "text"))
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    lines = split.withColumn("words", words).where(F.size("words") >= min_words)
+    # Cut before the lines become rows, each line is cut once however often its words are used.
+    cut = F.transform(F.split(whole_text(text_col), "\n", -1), lambda line: F.struct(line.alias("text"), _words(line).alias("words")))
+    lines = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(cut).alias("no", "cut")).select("id", "key", "no", "cut.*")
+    lines = lines.withColumn("length", _length(F.col("text"), F.col("words")))
+    letters = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]"))
+    lines = lines.where((F.col("length") >= min(min_words, REPEAT_WORDS)) | (letters >= REPEAT_LETTERS))
     lines = lines.withColumn("line", F.xxhash64("words")).withColumn("place", F.struct("id", "key", "no"))
-    seen = stages.keep(lines.select("line", "place", _halves(F.col("words"), F.size("words")).alias("halves")), "seen")
+    seen = stages.keep(lines.select("line", "place", F.when(F.col("length") >= min_words, _halves(F.col("words"), F.size("words"))).alias("halves")), "seen")
     first = stages.keep(seen.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "first")
     halves = first.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
@@ -93,7 +119,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     asked = stages.keep(first.join(close, "line", "left_semi").select("line", "first"), "asked")
     # Each line is read where it first stands, so its words come once and only the asked lines are cut.
     here = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("no") == F.col("first.no"))
-    found = split.join(asked, here).select("line", F.transform(words, lambda w: F.xxhash64(w)).alias("words"), "first")
+    found = split.join(asked, here).select("line", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"), "first")
     near = stages.keep(_near_earlier(found, stages), "near")
 
     spare = first.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or n > 1").select("line", "first", "near")

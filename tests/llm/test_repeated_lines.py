@@ -22,17 +22,20 @@ def brute(rows):
         own = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
-            if len(words) < 5 or not any(near(words, e) for e in earlier):
-                own.append(line)
             if len(words) >= 5:
-                earlier.append(words)
+                gone = any(near(words, e) for e in earlier if len(e) >= 5)
+            else:
+                gone = (len(words) >= 3 or len("".join(words)) >= 12) and words in earlier
+            if not gone:
+                own.append(line)
+            earlier.append(words)
         kept[i] = None if text is None else "\n".join(own)
     return kept
 
 
 def test_equals_brute_force(spark):
     rng = random.Random(8)
-    line = lambda: " ".join(rng.choices("alpha beta gamma delta epsilon zeta eta theta iota kappa".split(), k=rng.choice([2, 5, 6, 7, 8, 9, 15, 16, 17, 33])))
+    line = lambda: " ".join(rng.choices("alpha beta gamma delta epsilon zeta eta theta iota kappa".split(), k=rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 15, 16, 17, 33])))
     lines = [line() for _ in range(150)]
     for i in range(150):
         words = lines[i].split()
@@ -50,5 +53,15 @@ def test_equals_brute_force(spark):
     assert removed[95] == 1 and removed[90] == 0
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    # Made-up lines: a notice, a brace, a short end of a paragraph, and Chinese and Thai text.
+    chinese, thai = "本网站所有内容均受版权保护未经许可不得转载", "สงวนลิขสิทธิ์ตามกฎหมาย"
+    rows = [(1, f"All rights reserved.\n}}\nthe end\n{chinese}\n{thai}\n我喜欢猫\n今天天气好"),
+            (2, f"all rights  reserved.\n}}\nthe end\n{chinese.replace('站', '页')}\n{thai}\n我喜欢狗\n明天天气好"),
+            (3, "No rights reserved.")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "}\nthe end\n我喜欢狗\n明天天气好", 3: rows[2][1]}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
