@@ -33,6 +33,19 @@ def located(df: DataFrame, text: str, keep: list[str], by: list[str]) -> DataFra
     return hits.withColumn("end", end).withColumn("start", F.col("end") - F.length("hit")).drop("i")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: list[str], size: str) -> DataFrame:
+    """Inner join of `rows` with `table` on `key`, even when one key holds a large share of the rows.
+
+    `table` has each key once, with the number of its rows in the column `size`. Keys with over a
+    thousandth of all rows, of which there are under a thousand, are broadcast, so their rows stay
+    where they are; only the others are shuffled. Both inputs are read twice, so they should be stored.
+    """
+    many = (table.agg(F.sum(size)).first()[0] or 0) / 1000
+    hot = F.broadcast(table.where(F.col(size) > many))
+    others = rows.join(hot.select(*key), key, "left_anti").join(table.where(F.col(size) <= many), key)
+    return rows.join(hot, key).unionByName(others)
+
+
 @contextmanager
 def _shuffle_files_end_with_the_query(spark: SparkSession):
     """Inside, a query's shuffle files go when it ends, since its result is read from the table."""
