@@ -16,8 +16,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from runnel.llm.common import whole_text
+from runnel.llm.common import Stages, whole_text
 from runnel.sources.tables import load_table
 
 # Labelled texts taken per class for the dictionaries, and as many again for the calibration.
@@ -86,41 +87,58 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame) -> Model:
-    """A model from rows (`text`, `label` 0 or 1).
+def _sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float | None]:
+    """Up to `2 * PER_CLASS` distinct texts of each class with their `label`, and the share of label 1 among all.
+
+    Only ids and hashes are joined and sorted; the texts are fetched for the chosen ones alone.
+    """
+    keys = docs.where("text <> ''").select("doc_id", F.xxhash64("text").alias("key"))
+    texts = keys.join(labels.where("label in (0, 1)"), "doc_id").groupBy("key").agg(
+        F.min("label").alias("label"), F.max("label").alias("other"), F.min("doc_id").alias("doc_id")).where("label = other")
+    stages = Stages(docs.sparkSession, "quality")
+    texts = stages.keep(texts.select("doc_id", "key", F.col("label").cast("int").alias("label")), "labelled")
+    chosen = [texts.where(F.col("label") == label).orderBy("key").limit(2 * PER_CLASS) for label in (1, 0)]
+    # At most `4 * PER_CLASS` rows of three numbers.
+    chosen = F.broadcast(chosen[0].unionByName(chosen[1]).withColumnRenamed("doc_id", "id"))
+    found = docs.join(chosen, (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("key"))).select("key", "label", "text")
+    return stages.keep(found.dropDuplicates(["key"]), "sample"), texts.agg(F.avg("label")).first()[0]
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from documents (`doc_id`, `text`) and labels (`doc_id`, `label` 0 or 1).
 
     It takes at most `2 * PER_CLASS` distinct texts of each class, in the order of their hashes. Half
-    of them give an excerpt each to the dictionaries; the others calibrate. Without texts of both
-    classes every score is the share of label 1, or 0.5 without any label.
+    of them give an excerpt each to the dictionaries; the others calibrate. Texts labelled both ways are
+    left out. Without texts of both classes every score is the share of label 1, or 0.5 without any label.
     """
-    texts = labelled.where("text <> '' and label in (0, 1)").dropDuplicates(["text"])
-    sample = None
-    for label in (1, 0):
-        own = texts.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(2 * PER_CLASS)
-        sample = own if sample is None else sample.unionByName(own)
-    sample = sample.withColumn("teach", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)) == 0)
+    sample, prior = _sample(docs.select("doc_id", "text"), labels)
+    sample = sample.withColumn("teach", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(2)) == 0)
     middle = F.substring(F.col("text"), (F.length("text") / 3).cast("int") + 1, F.lit(EXCERPT_CHARS))
     taught = sample.where("teach").select("label", middle.alias("text")).collect()
     dictionaries = [_dictionary(sorted(r.text.encode() for r in taught if r.label == label)) for label in (1, 0)]
-    rest = sample.where("not teach").select(F.col("label").cast("int").alias("label"), "text")
-    rows = rest.mapInArrow(_sizes(*dictionaries), "label int, n long, by_good long, by_bad long").collect()
+    rest = sample.where("not teach").select("label", "text")
+    rows = sorted(rest.mapInArrow(_sizes(*dictionaries), "label int, n long, by_good long, by_bad long").collect())
     y = np.array([r.label for r in rows], float)
     if not 0 < y.sum() < len(y):
-        return Model(*dictionaries, (), float(y.mean()) if len(y) else 0.5)
+        return Model(*dictionaries, (), 0.5 if prior is None else prior)
     x = np.column_stack(_features(*(np.array([r[i] for r in rows], float) for i in (1, 2, 3)), np.log))
-    prior = texts.agg(F.avg(F.col("label").cast("double"))).first()[0]
     return Model(*dictionaries, tuple(_logistic(x, y).tolist()), prior)
 
 
+def _scored(rows: DataFrame, model: Model) -> DataFrame:
+    """The columns of `rows` before `text`, and the text's `score`."""
+    sizes = [StructField(c, LongType()) for c in ("n", "by_good", "by_bad")]
+    found = rows.mapInArrow(_sizes(model.good, model.bad), StructType([*rows.drop("text").schema, *sizes]))
+    return found.select(*rows.drop("text").columns, _probability(model).alias("score"))
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: `id_col`, `text_key` (hash of its text) and `score`, 0 to 1.
+    """One row per document: `id_col` and `score`, 0 to 1.
 
-    Empty and null texts get the share of label 1; repeated rows get equal scores; null ids stay.
+    Empty and null texts get the share of label 1; repeated rows get equal scores; null ids stay. Texts
+    are compressed whole, however long. An empty table gives no rows. Other columns are not read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_key"), whole_text(text_col).alias("text"))
-    sizes = texts.mapInArrow(_sizes(model.good, model.bad), f"id {kind}, text_key long, n long, by_good long, by_bad long")
-    return sizes.select(F.col("id").alias(id_col), "text_key", _probability(model).alias("score"))
+    return _scored(docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")), model).withColumnRenamed("id", id_col)
 
 
 def _probability(model: Model) -> Column:
@@ -139,14 +157,13 @@ def held_out(id_col: str) -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from documents and a table of labels (`doc_id`, `quality`), without the held-out ones."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label")).where("label is not null")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+    return fit(docs, labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label")))
 
 
 def reject_bad(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose score reaches the threshold, with all their columns."""
-    bad = score(docs, model).where(F.col("score") < threshold).select("text_key").distinct()
-    return docs.join(bad, F.xxhash64(whole_text("text")) == F.col("text_key"), "left_anti")
+    """The documents whose score reaches the threshold, with all their columns, whatever their names."""
+    rows = docs.select(F.struct("*").alias("row"), whole_text("text").alias("text"))
+    return _scored(rows, model).where(F.col("score") >= threshold).select("row.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

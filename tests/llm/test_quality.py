@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
-from runnel.llm.quality import fit_on_labels, reject_bad, score
+from pyspark.sql import functions as F
+
+from runnel.llm.quality import fit_on_labels, held_out, reject_bad, score
 
 DOCS = "doc_id long, text string, n int"
+LABELS = "doc_id long, quality int"
 
 
 def corpus(n):
@@ -20,7 +23,7 @@ def corpus(n):
 def test_held_out_accuracy(spark):
     rows = corpus(800)
     docs = spark.createDataFrame(rows, DOCS)
-    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i, *_ in rows] + [(None, 1), (3, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i, *_ in rows] + [(None, 1), (3, None)], LABELS)
     model = fit_on_labels(docs, labels)
     new = spark.createDataFrame([(i + 5000, t, n) for i, t, n in corpus(1600)[800:]] + [(1, None, 0), (2, "", 0), (None, "a", 0)], DOCS)
     got = score(new, model).collect()
@@ -34,6 +37,16 @@ def test_held_out_accuracy(spark):
 
 def test_without_labels(spark):
     docs = spark.createDataFrame(corpus(10), DOCS)
-    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels = spark.createDataFrame([], LABELS)
     assert {r.score for r in score(docs, fit_on_labels(docs, labels)).collect()} == {0.5}
     assert score(docs.where("false"), fit_on_labels(docs.where("false"), labels)).count() == 0
+
+
+def test_labels_of_held_out_documents_and_of_texts_labelled_both_ways_change_nothing(spark):
+    rows = corpus(300)
+    docs = spark.createDataFrame([*rows, (900, rows[1][1], 0), (901, rows[1][1], 0)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i, *_ in rows] + [(900, 0), (901, 0)], LABELS)
+    turned = labels.withColumn("quality", F.col("quality").bitwiseXOR(held_out("doc_id").cast("int")))
+    assert turned.exceptAll(labels).count() > 30
+    models = [fit_on_labels(docs, t) for t in (labels, turned, labels.repartition(5))]
+    assert models[0] == models[1] == models[2]
