@@ -32,25 +32,38 @@ from runnel.sources.tables import load_table
 # A tokenizer: a function from texts to the token ids of a space and the text, and the bytes of each id.
 Tokenizer = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
 BLOCK_BYTES = 4 << 20
-# Encodings take many times the room of their text, so they are made for so much text at once.
-ENCODED_BYTES = 1 << 18
+# Lists of ids take many times the room of their text, so they are made for so much text at once.
+ENCODED_CHARS = 1 << 18
+# How byte-level vocabularies part texts before merging: endings, words, numbers, signs and white space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The faster encoder can't take white space of a million characters, so longer texts get the other one.
+LONG_TEXT = 200_000
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def byte_level_bpe(definition: str) -> Tokenizer:
-    """From the JSON text of a byte-level BPE tokenizer. Special tokens inside texts are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
+    """From the JSON text of a byte-level BPE tokenizer whose ids follow the order of its merges.
+
+    Special tokens inside texts are plain text.
+    """
+    import tiktoken
     from tokenizers import Tokenizer as Definition
 
-    tokenizer = Definition.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    slow = Definition.from_str(definition)
+    slow.encode_special_tokens = True
     # Byte-level vocabularies write printable bytes as themselves and the others as the letters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    names = (tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size()))
-    pieces = [bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode() for name in names]
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], pieces
+    special = slow.get_added_tokens_decoder()
+    names = [slow.id_to_token(i) for i in range(slow.get_vocab_size())]
+    pieces = [name.encode() if i in special else bytes(byte_of[c] for c in name) for i, name in enumerate(names)]
+    fast = tiktoken.Encoding("byte-level", pat_str=WORDS, special_tokens={}, mergeable_ranks={p: i for i, p in enumerate(pieces) if i not in special})
+
+    def encode(text: str) -> list[int]:
+        return fast.encode_ordinary(text) if len(text) < LONG_TEXT else slow.encode(text, add_special_tokens=False).ids
+
+    return lambda texts: [encode(" " + t) for t in texts], pieces
 
 
 def piece_model(model: bytes) -> Tokenizer:
@@ -131,7 +144,7 @@ class Aligner:
         start = 0
         while start < len(texts):
             end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= ENCODED_BYTES):
+            while end < len(texts) and (end == start or size + len(texts[end]) <= ENCODED_CHARS):
                 size += len(texts[end])
                 end += 1
             part = texts[start:end]

@@ -8,8 +8,10 @@ from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from runnel.llm.token_alignment import align, byte_level_bpe, common_ends, piece_model
 
@@ -17,6 +19,10 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 FIRST = partial(byte_level_bpe, (FOLDER / "byte_bpe_50k.json").read_text("utf-8"))
 SECOND = partial(piece_model, (FOLDER / "piece_bpe_32k.model").read_bytes())
 
+definition = Tokenizer.from_file(str(FOLDER / "byte_bpe_50k.json"))
+definition.encode_special_tokens = True
+encode, _ = FIRST()
+
 
 @given(st.sets(st.integers(0, 200)), st.sets(st.integers(0, 200)))
 @settings(deadline=None)
@@ -26,6 +32,17 @@ def test_common_ends_equal_set_intersection(a, b):
     assert [a[i] for i in in_a] == [b[i] for i in in_b] == sorted(set(a) & set(b))
 
 
+@given(st.lists(st.sampled_from([*" \n\t\r'a1.é語🎉\x85\xa0\x00", "'s", "'LL", "the", "<|endoftext|>", "  "])).map("".join))
+@settings(deadline=None, max_examples=300)
+def test_short_texts_are_cut_as_the_definition_says(text):
+    assert encode([text])[0] == definition.encode(" " + text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", [" " * 1_500_000 + "a", " \n" * 99_000, "a" * 199_000])
+def test_long_runs(text):
+    assert encode([text])[0] == definition.encode(" " + text, add_special_tokens=False).ids
+
+
 def spans(ids, pieces):
     end, found = 0, []
     for i in ids:
