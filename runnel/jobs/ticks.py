@@ -82,6 +82,6 @@ def watch_most_traded(spark: SparkSession, folder: str, table: str, checkpoint:
     """Keeps a table of turnover per hour and symbol as tick files appear; `most_traded` ranks it."""
     turnover = ops.hourly_turnover(ops.typed_lines(tick_files(watch_text_files(spark, [folder])), columns))
     writer = (turnover.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(table, ["hour_start", "symbol"])))
+              .foreachBatch(upsert_batches(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -87,3 +87,19 @@ def windowed_word_count(counts: DataFrame, size: int = 250, slide: int = 150,
     firings = expand_range(counts, ["word"], F.floor(F.col("cnt") / slide), "firing", chunk=chunk)
     return firings.select("word", "firing",
                           F.least(F.col("firing") * slide, F.lit(size)).cast("long").alias("cnt"))
+
+
+def further_counts(additions: DataFrame) -> DataFrame:
+    """(word, cnt) for every token of a micro-batch, from each word's tokens `before` and `added` in it."""
+    each = expand_range(additions, ["word", "before"], "added", "i")
+    return each.select("word", (F.col("before") + F.col("i")).alias("cnt"))
+
+
+def further_windows(additions: DataFrame, size: int = 250, slide: int = 150) -> DataFrame:
+    """(word, firing, cnt) as `windowed_word_count` gives, for the firings that fall in a micro-batch."""
+    if size < 1 or slide < 1:
+        raise ValueError("size and slide must be positive")
+    due = additions.withColumn("done", F.floor(F.col("before") / slide))
+    fired = expand_range(due, ["word", "done"], F.floor((F.col("before") + F.col("added")) / slide) - F.col("done"), "i")
+    firing = F.col("done") + F.col("i")
+    return fired.select("word", firing.alias("firing"), F.least(firing * slide, F.lit(size)).cast("long").alias("cnt"))

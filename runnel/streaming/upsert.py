@@ -1,146 +1,34 @@
-"""A keyed table kept up to date by upsert from a stream, one table version per micro-batch.
+"""A keyed table kept up to date from a stream.
 
-A streaming aggregation in update mode emits, per micro-batch, the new values of the keys that
-changed. `upsert_batches` merges them into a Parquet table, where a key's rows are replaced, never
-duplicated. Keys are dealt into `BUCKETS` by hash, and a batch rewrites only the buckets it touches:
+A streaming aggregation in update mode gives, per micro-batch, the new rows of the keys that changed.
+They are added to the table under the batch's number, and readers take the newest row of each key. So a
+batch costs as much as it changes. A batch repeated after a failure replaces what it wrote before.
 
-* `<table>/rows/table_bucket=B/table_version=N` holds bucket B as version N wrote it;
-* `<table>/version=N` lists which of those folders make up version N. It is written last, so readers
-  see a version whole or not at all.
-
-A batch replayed after a failure finds its version there, or writes it again from the version before:
-the result is exactly-once. A stream with a new checkpoint continues the numbering where the table
-stands. Folders this run wrote are removed once `keep` newer versions do without them; those left by
-earlier runs are left for the operator to clean.
+A table belongs to one stream: a new checkpoint needs a new table.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from runnel.sources.tables import is_committed, stream_id
-
-VERSION = "version"
-# Fixed for the life of a table: a key's bucket must not change.
-BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS))
-
-
-def _touched(rows: DataFrame, keys: Sequence[str]) -> set[int]:
-    return {r[0] for r in rows.select(_bucket(keys)).distinct().collect()}
-
-
-def _part(table: str, bucket: int, version: int) -> str:
-    return f"{table.rstrip('/')}/rows/table_bucket={bucket}/table_version={version}"
-
-
-def table_versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed versions of the table, oldest first."""
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(f"{VERSION}=") and is_committed(spark, f"{table.rstrip('/')}/{name}"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _listed(spark: SparkSession, table: str, before: int | None) -> tuple[StructType, dict[int, int]] | None:
-    """Columns of the newest committed version (older than `before`), and which version wrote each bucket."""
-    versions = [v for v in table_versions(spark, table) if before is None or v < before]
-    if not versions:
-        return None
-    row = spark.read.schema("columns string, parts map<int, long>").parquet(f"{table.rstrip('/')}/{VERSION}={versions[-1]}").first()
-    return StructType.fromJson(json.loads(row.columns)), row.parts
-
-
-def read_table(spark: SparkSession, table: str, before: int | None = None, of: DataFrame | None = None,
-               keys: Sequence[str] = ("_key",)) -> DataFrame | None:
-    """The newest committed version of the table (older than `before` if given), or None.
-
-    With `of`, only the buckets that hold its `keys` are read.
-    """
-    listed = _listed(spark, table, before)
-    if listed is None:
-        return None
-    columns, parts = listed
-    wanted = parts.keys() if of is None else parts.keys() & _touched(of, keys)
-    if not wanted:
-        return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(*[_part(table, b, parts[b]) for b in sorted(wanted)])
-
-
-def upsert(changed: DataFrame, table: str, keys: Sequence[str], version: int, made: dict[str, int | None] | None = None,
-           keep: int = 2) -> None:
-    """Writes version `version`: the one before it with `changed` in place of the rows of the same keys.
-
-    `made` is kept by the caller: the folders this run wrote, with the version that first did without
-    them. Those that the last `keep` versions do without are removed.
-    """
-    spark = changed.sparkSession
-    if version in table_versions(spark, table):
-        return
-    changed = changed.persist()
-    try:
-        columns, parts = _listed(spark, table, version) or (changed.schema, {})
-        touched = _touched(changed, keys)
-        old = {b: parts[b] for b in sorted(touched & parts.keys())}
-        rows = changed
-        if old:
-            key = F.struct(*keys)
-            before = spark.read.schema(columns).parquet(*[_part(table, b, v) for b, v in old.items()])
-            rows = before.withColumn("table_key", key).join(
-                changed.select(key.alias("table_key")), "table_key", "left_anti").drop("table_key").unionByName(changed)
-        (rows.withColumn("table_bucket", _bucket(keys)).withColumn("table_version", F.lit(version)).repartition("table_bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_bucket", "table_version").parquet(f"{table.rstrip('/')}/rows"))
-        listing = (columns.json(), parts | {b: version for b in touched})
-        (spark.createDataFrame([listing], "columns string, parts map<int, long>").coalesce(1)
-         .write.mode("overwrite").parquet(f"{table.rstrip('/')}/{VERSION}={version}"))
-    finally:
-        changed.unpersist()
-    if made is None:
-        return
-    made |= {path: version for path in (_part(table, b, v) for b, v in old.items()) if path in made}
-    made |= {_part(table, b, version): None for b in touched} | {f"{table.rstrip('/')}/{VERSION}={version}": version + 1}
-    for path in [path for path, without in made.items() if without is not None and without <= version - keep + 1]:
-        fs, p = _fs(spark, path)
-        fs.delete(p, True)
-        del made[path]
-
 
-def _first_version(spark: SparkSession, table: str, batch_id: int) -> int:
-    """What to add to a batch's number to get its version; fixed at the stream's first batch."""
-    marker = f"{table.rstrip('/')}/_streams/{stream_id(spark)}"
-    if is_committed(spark, marker):
-        return spark.read.parquet(marker).first()[0]
-    versions = table_versions(spark, table)
-    first = versions[-1] + 1 - batch_id if versions else 0
-    spark.createDataFrame([(first,)], "first long").write.mode("overwrite").parquet(marker)
-    return first
+from runnel.sources.tables import is_committed
 
 
-def upsert_batches(table: str, keys: Sequence[str], keep: int = 2) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function merging each batch of changed rows into the keyed table."""
-    made: dict[str, int | None] = {}
+def upsert_batches(table: str) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function adding each batch of changed rows to the table."""
+    def add(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    return add
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        upsert(changed, table, keys, batch_id + _first_version(changed.sparkSession, table, batch_id), made, keep)
 
-    return merge
+def read_table(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key. Batches still being written are not seen."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    batches = [b.getPath().toString() for b in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    rows = spark.read.option("basePath", table).parquet(*[b for b in batches if is_committed(spark, b)])
+    columns = [c for c in rows.columns if c != "batch"]
+    newest = rows.groupBy(*[F.col(k).alias(f"key_{i}") for i, k in enumerate(keys)]).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return newest.select("row.*")

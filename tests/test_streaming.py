@@ -1,8 +1,9 @@
-"""Stream operators: micro-batch replay with a stop and restart between batches."""
+"""Stream operators: micro-batches replayed with a stop and restart between them."""
 
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from conftest import assert_same_rows
@@ -11,13 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runnel.operators import keyed
-from runnel.streaming.keyed_tables import (
-    count_window_batches,
-    count_window_of_ones_batches,
-    read_batches,
-    running_count_batches,
-    running_sum_batches,
-)
+from runnel.operators import text as text_ops
+from runnel.streaming import keyed_state
 from runnel.streaming.upsert import read_table, upsert_batches
 
 SCHEMA = "key string, seq bigint, value bigint"
@@ -28,137 +24,73 @@ BATCHES = [
 ]
 
 
-def _replay(spark, build, batches=BATCHES, schema=SCHEMA, sink="parquet", foreach=None):
-    """Runs `build(stream)` once per batch, each run a restart from the same checkpoint."""
+def _replay(spark, build, batches=BATCHES, schema=SCHEMA, mode="append", foreach=None):
+    """Runs `build(stream)` once per batch, each run a restart from the same checkpoint; returns the output folder."""
     root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
-    source, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     for rows in batches:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
-        stream = build(spark.readStream.schema(schema).parquet(source))
-        writer = stream.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
-        if foreach:
-            writer = writer.outputMode("update").foreachBatch(foreach(out))
-        else:
-            writer = writer.format(sink).option("path", out).outputMode("append")
-        writer.start().awaitTermination()
-    return out
+        spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(f"{root}/in")
+        stream = build(spark.readStream.schema(schema).parquet(f"{root}/in"))
+        writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).outputMode(mode)
+        writer = writer.foreachBatch(foreach(f"{root}/out")) if foreach else writer.format("parquet").option("path", f"{root}/out")
+        keyed_state.start(writer, stream).awaitTermination()
+    return f"{root}/out"
 
 
-def test_upsert_table(spark):
-    def totals(s):
-        return s.groupBy("key").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
-
-    out = _replay(spark, totals, foreach=lambda table: upsert_batches(table, ["key"]))
-    assert_same_rows(read_table(spark, out).select("key", "total"), [("a", 28), ("b", 9), (None, 5)])
-
-
-def _replay_batches(spark, batch_function, batches=BATCHES, schema=SCHEMA):
-    """Runs a foreachBatch function over replayed micro-batches, restarting after each."""
-    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
-    source, ckpt = f"{root}/in", f"{root}/ckpt"
-    for rows in batches:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(schema).parquet(source)
-        (stream.writeStream.foreachBatch(batch_function(f"{root}/out", f"{root}/state"))
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
-    return read_batches(spark, f"{root}/out")
-
-
-def test_running_sum_batches(spark):
-    got = _replay_batches(spark, lambda out, st: running_sum_batches(["key"], ["seq"], "value", out, st))
-    assert_same_rows(got.select("key", "seq", "total"), [
-        ("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("a", 5, 15), ("a", 6, 21), ("a", 7, 28),
-        ("b", 1, 9), (None, 1, 5), (None, 2, 5)])
+def _appended(out):
+    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
 
-def test_count_window_batches(spark):
-    for size, slide, want in [(3, 2, [("a", 1, 3), ("a", 2, 9), ("a", 3, 15), (None, 1, 5)]),
-                              (2, 3, [("a", 1, 5), ("a", 2, 11)]),
-                              (3, 3, [("a", 1, 6), ("a", 2, 15)])]:
-        got = _replay_batches(spark, lambda out, st: count_window_batches(["key"], ["seq"], "value", out, st,
-                                                                          size=size, slide=slide))
-        assert_same_rows(got, want)
+def test_running_sum(spark):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    out = _replay(spark, lambda s: keyed_state.running_sum(s, ["key"], ["seq"], "value", groups=2))
+    assert_same_rows(spark.read.parquet(out), [
+        ("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("a", 5, 15), ("a", 6, 21), ("a", 7, 28), ("b", 1, 9), (None, 1, 5), (None, 2, 5)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
-def _parquet_sink(out):
-    def sink(rows, batch_id):
-        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
-    return sink
+def test_word_counts_and_windows_from_additions(spark):
+    def count(form):
+        out = _replay(spark, lambda s: keyed_state.count_additions(s.select(F.col("key").alias("word")), ["word"], groups=2),
+                      foreach=lambda out: lambda rows, i: _appended(out)(form(rows), i))
+        return spark.read.parquet(out).drop("batch")
 
+    assert_same_rows(count(text_ops.further_counts), [("a", i) for i in range(1, 8)] + [("b", 1), (None, 1), (None, 2)])
+    assert_same_rows(count(lambda rows: text_ops.further_windows(rows, 3, 2)), [("a", 1, 2), ("a", 2, 3), ("a", 3, 3), (None, 1, 2)])
 
-def test_running_count_batches(spark):
-    got = _replay_batches(spark, lambda out, st: running_count_batches(["key"], st, _parquet_sink(out)))
-    assert_same_rows(got, [("a", i) for i in range(1, 8)] + [("b", 1), (None, 1), (None, 2)])
 
-
-def test_count_window_of_ones_batches(spark):
-    got = _replay_batches(spark, lambda out, st: count_window_of_ones_batches(["key"], st, _parquet_sink(out),
-                                                                              size=3, slide=2))
-    assert_same_rows(got, [("a", 1, 2), ("a", 2, 3), ("a", 3, 3), (None, 1, 2)])
-
-
-def test_replayed_batch_is_written_once(spark):
-    # A micro-batch run twice under one id, as after a failure, must not add rows or change state.
-    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
-    step = running_sum_batches(["key"], ["seq"], "value", f"{root}/out", f"{root}/state")
-    first = spark.createDataFrame(BATCHES[0], SCHEMA)
-    second = spark.createDataFrame(BATCHES[1], SCHEMA)
-    step(first, 0)
-    step(first, 0)
-    step(second, 1)
-    step(second, 1)
-    assert_same_rows(read_batches(spark, f"{root}/out").select("key", "seq", "total"),
-                     [("a", 1, 1), ("a", 2, 3), ("a", 3, 6), ("a", 4, 10), ("b", 1, 9), (None, 1, 5)])
-    merge = upsert_batches(f"{root}/table", ["key"])
-    merge(spark.createDataFrame([("a", 3)], "key string, total bigint"), 0)
-    merge(spark.createDataFrame([("a", 3)], "key string, total bigint"), 0)
-    merge(spark.createDataFrame([("b", 9)], "key string, total bigint"), 1)
-    assert_same_rows(read_table(spark, f"{root}/table"), [("a", 3), ("b", 9)])
-
-
-def _files(folder):
-    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
-
-
-def test_batch_rewrites_only_the_buckets_of_its_keys(spark):
-    table = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
-    schema = "key string, total bigint"
-    merge = upsert_batches(table, ["key"])
-    merge(spark.createDataFrame([(f"k{i}", i) for i in range(500)], schema), 0)
-    before = _files(f"{table}/rows")
-    merge(spark.createDataFrame([("k7", -7)], schema), 1)
-    after = _files(f"{table}/rows")
-    assert len(before) > 50 and len(after) == len(before) + 1 and before.items() <= after.items()
-    assert_same_rows(read_table(spark, table), [(f"k{i}", -7 if i == 7 else i) for i in range(500)])
-    for batch_id in (2, 3, 4):
-        merge(spark.createDataFrame([("k7", batch_id)], schema), batch_id)
-    assert len(_files(f"{table}/rows")) == len(before) + 1, "replaced buckets are removed"
-    merge(spark.createDataFrame([], schema), 5)
-    assert_same_rows(read_table(spark, table), [(f"k{i}", 4 if i == 7 else i) for i in range(500)])
-
-
-def test_version_in_the_making_is_not_read(spark):
-    table = tempfile.mkdtemp(prefix="reader-", dir="/tmp")
-    merge = upsert_batches(table, ["key"])
-    merge(spark.createDataFrame([("a", 1)], "key string, total bigint"), 0)
-    merge(spark.createDataFrame([("a", 2)], "key string, total bigint"), 1)
-    os.remove(f"{table}/version=1/_SUCCESS")
-    assert_same_rows(read_table(spark, table), [("a", 1)])
-    upsert_batches(table, ["key"])(spark.createDataFrame([("a", 2)], "key string, total bigint"), 1)
-    assert_same_rows(read_table(spark, table), [("a", 2)])
+def test_count_windows_with_a_hot_key_equal_the_batch_operator(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot", f"k{i % 40}", None]), i, rng.choice([None, i, -i])) for i in range(9000)]
+    out = _replay(spark, lambda s: keyed_state.count_window_sum(s, ["key"], ["seq"], "value", groups=8), batches=[rows[:200], rows[200:5000], rows[5000:]])
+    want = keyed.count_window_sum(spark.createDataFrame(rows, SCHEMA), ["key"], ["seq"], "value")
+    assert want.where("key = 'hot'").count() > 15
+    assert_same_rows(spark.read.parquet(out), [tuple(r) for r in want.collect()])
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-20, 20) | st.none()), min_size=1,
-                max_size=40),
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.integers(-20, 20) | st.none()), min_size=1, max_size=40),
        st.integers(1, 3), st.integers(1, 5), st.integers(1, 5))
 def test_stream_equals_batch(spark, items, cuts, size, slide):
     rows = [(k, i, v) for i, (k, v) in enumerate(items)]
     step = max(1, len(rows) // (cuts + 1))
-    batches = [rows[i:i + step] for i in range(0, len(rows), step)]
-    got = _replay_batches(spark, lambda out, st_: count_window_batches(["key"], ["seq"], "value", out, st_,
-                                                                       size=size, slide=slide), batches=batches)
-    want = keyed.count_window_sum(spark.createDataFrame(rows, SCHEMA), ["key"], ["seq"], "value",
-                                  size=size, slide=slide)
-    assert_same_rows(got, [tuple(r) for r in want.collect()])
+    out = _replay(spark, lambda s: keyed_state.count_window_sum(s, ["key"], ["seq"], "value", size, slide, groups=2),
+                  batches=[rows[i:i + step] for i in range(0, len(rows), step)])
+    want = keyed.count_window_sum(spark.createDataFrame(rows, SCHEMA), ["key"], ["seq"], "value", size=size, slide=slide)
+    assert_same_rows(spark.read.schema(want.schema).parquet(out), [tuple(r) for r in want.collect()])
+
+
+def test_upsert_table(spark):
+    out = _replay(spark, lambda s: s.groupBy("key").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("total")), mode="update", foreach=upsert_batches)
+    assert_same_rows(read_table(spark, out, ["key"]), [("a", 28), ("b", 9), (None, 5)])
+
+
+def test_repeated_and_unfinished_batches_of_an_upsert_table(spark):
+    table = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    add, rows = upsert_batches(table), lambda *r: spark.createDataFrame([*r], "key string, total bigint")
+    add(rows(("a", 3), ("b", 1)), 0)
+    add(rows(("a", 5)), 1)
+    add(rows(("a", 5)), 1)
+    assert_same_rows(read_table(spark, table, ["key"]), [("a", 5), ("b", 1)])
+    add(rows(("a", 7)), 2)
+    os.remove(f"{table}/batch=2/_SUCCESS")
+    assert_same_rows(read_table(spark, table, ["key"]), [("a", 5), ("b", 1)])
