@@ -8,8 +8,8 @@ Jobs:
   generated-join       --output DIR --checkpoint DIR [--window-size 2000] [--rate 3]
   grade-salary-stream  --grades DIR --salaries DIR --output DIR --checkpoint DIR [--window-size 2000]
                        (Parquet folders of name, grade|salary, ts, read as streams)
-  tick-ingest          --input DIR --output DIR --quarantine DIR [--columns symbol,ts,price,volume,mediaStatus]
-  tick-watch           --input DIR --output DIR --quarantine DIR --checkpoint DIR [--interval "10 seconds"]
+  tick-ingest          --input DIR --output DIR --table DIR [--columns symbol,ts,price,volume,mediaStatus]
+  tick-watch           --input DIR --output DIR --table DIR --checkpoint DIR [--interval "10 seconds"]
                        [--columns …]
 """
 
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name)
         s.add_argument("--input", required=True)
         s.add_argument("--output", required=True)
-        s.add_argument("--quarantine", required=True)
+        s.add_argument("--table", required=True)
         s.add_argument("--columns", default="symbol,ts,volume,price,mediaStatus", help="fields in file order")
         if name == "tick-watch":
             s.add_argument("--checkpoint", required=True)
@@ -90,9 +90,9 @@ def main(argv: list[str] | None = None) -> None:
         query = joins.grade_salary_join_stream_job(grades, salaries, args.output, args.checkpoint,
                                                    args.window_size)
     elif args.job == "tick-ingest":
-        ticks.tick_ingest_job(spark, args.input, args.output, args.quarantine, args.columns.split(","))
+        ticks.tick_ingest_job(spark, args.input, args.output, args.table, args.columns.split(","))
     elif args.job == "tick-watch":
-        query = ticks.watch_tick_folder(spark, args.input, args.output, args.quarantine, args.checkpoint,
+        query = ticks.watch_tick_folder(spark, args.input, args.table, args.checkpoint,
                                         interval=args.interval, columns=args.columns.split(","))
     if query is not None:
         query.awaitTermination()

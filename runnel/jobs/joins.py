@@ -47,6 +47,15 @@ def grade_salary_join_stream_job(grades: DataFrame, salaries: DataFrame, output:
     return start_rolling_text(_triples(joined), output, checkpoint, interval=interval, available_now=available_now)
 
 
+def late_row_counts(query: StreamingQuery) -> list[tuple[int, str | None, int, int]]:
+    """Per micro-batch with rows: its number, the watermark it ran with, its rows, and how many were dropped as late.
+
+    Spark keeps the progress of the last `spark.sql.streaming.numRecentProgressUpdates` batches of a run.
+    """
+    return [(p.batchId, p.eventTime.get("watermark"), p.numInputRows, sum(o.numRowsDroppedByWatermark for o in p.stateOperators))
+            for p in query.recentProgress if p.numInputRows]
+
+
 def generated_join_job(spark: SparkSession, output: str, checkpoint: str, window_ms: int = WINDOW_MS,
                        rate: int = 3, interval: str = DEFAULT_ROLL_INTERVAL) -> StreamingQuery:
     """Generate grades (1..5) and salaries (1..10000) at `rate` rows/s each, join and write triples.

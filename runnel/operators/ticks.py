@@ -37,10 +37,12 @@ _FIRST_MS, _LAST_MS = -62135596800000, 253402300799999
 
 def tick_lines(files: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
     """(file_name, line_no, line, fields) for every non-blank line; fields = commas + 1."""
-    lines = split_lines(files.withColumnRenamed(name, "file_name"), content, keep=("file_name",),
-                        breaks=NEWLINE_BREAK)
-    return (lines.where(~is_blank("line"))
-            .withColumn("fields", F.size(F.split("line", ",", -1)).cast("int")))
+    return filled_lines(split_lines(files.withColumnRenamed(name, "file_name"), content, keep=("file_name",), breaks=NEWLINE_BREAK))
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines (file_name, line_no, line) that aren't blank, with their number of `fields`."""
+    return lines.where(~is_blank("line")).withColumn("fields", F.size(F.split("line", ",", -1)).cast("int"))
 
 
 def tick_records(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
@@ -59,6 +61,13 @@ def tick_quarantine(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> D
     return lines.where(F.col("fields") != len(columns)).select("file_name", "line_no", "line", "fields")
 
 
+def sorted_out(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
+    """Every line once: its five fields if it is a record, else its text, and `outcome`, "record" or "malformed"."""
+    parts, whole = F.split("line", ",", -1), F.col("fields") == len(columns)
+    return lines.select("file_name", "line_no", *[F.when(whole, parts[i]).alias(f) for i, f in enumerate(columns)],
+                        F.when(~whole, F.col("line")).alias("line"), "fields", F.when(whole, "record").otherwise("malformed").alias("outcome"))
+
+
 def strict_tick_records(lines: DataFrame, columns: Sequence[str] = TICK_FIELDS) -> DataFrame:
     """The records, or a failed job naming a malformed line if there is one.
 

@@ -56,21 +56,6 @@ def late_join_rows(spark: SparkSession, tables_dir: str, size_ms: int = WINDOW_M
     return late_rows(grades, salaries, "grade_id", "salary_id", size_ms=size_ms, sides=("grade", "salary"))
 
 
-
-def late_join_rows_by_batch(spark: SparkSession, tables_dir: str, trigger_seconds: int = 10,
-                            size_ms: int = WINDOW_MS) -> DataFrame:
-    """The late rows of the same join run as a stream triggered every `trigger_seconds`.
-
-    Spark moves a stream's watermark between micro-batches only, so what it drops depends on the
-    trigger: a row is dropped when its window ends at or before the lower input's highest `ts`
-    over the micro-batches before its own.
-    """
-    grades = load_table(spark, tables_dir, "grades")
-    salaries = load_table(spark, tables_dir, "salaries")
-    return late_rows(grades, salaries, "grade_id", "salary_id", size_ms=size_ms, sides=("grade", "salary"),
-                     trigger_seconds=trigger_seconds)
-
-
 # Reference SQL (DuckDB).
 GRADE_SALARY_WINDOW_JOIN_SQL = """
 WITH g AS (SELECT name, grade, epoch_us(ts) // 2000000 AS w FROM grades WHERE name IS NOT NULL),
@@ -108,21 +93,3 @@ marks AS (
   WINDOW w AS (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT side, id, name, ts, arrived_at, make_timestamp(ws) AS window_start, make_timestamp(least(m1, m2)) AS watermark
 FROM marks WHERE m1 IS NOT NULL AND m2 IS NOT NULL AND ws + 2000000 <= least(m1, m2)"""
-
-LATE_JOIN_ROWS_BY_BATCH_SQL = """
-WITH both_sides AS (
-  SELECT 'grade' AS side, grade_id AS id, name, ts, arrived_at, epoch_us(arrived_at) // 10000000 AS b
-  FROM grades
-  UNION ALL SELECT 'salary', salary_id, name, ts, arrived_at, epoch_us(arrived_at) // 10000000 FROM salaries),
-per_batch AS (
-  SELECT b, max(CASE WHEN side = 'grade' THEN epoch_us(ts) END) AS m1,
-            max(CASE WHEN side = 'salary' THEN epoch_us(ts) END) AS m2
-  FROM both_sides GROUP BY b),
-marks AS (
-  SELECT b, max(m1) OVER w AS w1, max(m2) OVER w AS w2 FROM per_batch
-  WINDOW w AS (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
-rows_in AS (
-  SELECT s.*, least(w1, w2) AS wm, epoch_us(ts) - epoch_us(ts) % 2000000 AS ws
-  FROM both_sides s JOIN marks USING (b) WHERE w1 IS NOT NULL AND w2 IS NOT NULL)
-SELECT side, id, name, ts, arrived_at, make_timestamp(ws) AS window_start, make_timestamp(wm) AS watermark
-FROM rows_in WHERE ws + 2000000 <= wm"""

@@ -7,7 +7,7 @@ quotes are data, nothing is trimmed, and an empty field reads as ''. Blank lines
 Field counts: in "FAILFAST" mode a line with fewer or more fields than declared fails the read; in
 "PERMISSIVE" mode short lines are padded with '' and long lines cut. Spark stops checking the field
 count when only some columns are selected, unless CSV column pruning is off, so FAILFAST turns it
-off for the session. Unlike the line parser, a line of only spaces or tabs is a one-field record
+off for this reader. Unlike the line parser, a line of only spaces or tabs is a one-field record
 here, so FAILFAST rejects it.
 """
 
@@ -26,12 +26,10 @@ def read_tick_csv(spark: SparkSession, path: str, columns: Sequence[str] = TICK_
     """One row per tick line under `path`, with the declared text columns in the given order."""
     if mode not in ("FAILFAST", "PERMISSIVE"):
         raise ValueError("mode must be FAILFAST or PERMISSIVE")
-    if mode == "FAILFAST":
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (spark.read.schema(schema)
           .option("header", "false").option("quote", "").option("escape", "")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("mode", mode).option("recursiveFileLookup", "true")
+          .option("columnPruning", mode != "FAILFAST").option("mode", mode).option("recursiveFileLookup", "true")
           .csv(path))
     return df.fillna("", subset=list(columns))

@@ -83,11 +83,6 @@ def test_generated_join_job_matches_duckdb(spark, sf0001):
                      duck_rows(sf0001, jobs.GENERATED_GRADE_SALARY_JOIN_JOB_SQL, ("grades",)))
 
 
-def test_late_join_rows_by_batch_matches_duckdb(spark, sf001):
-    assert_same_rows(plans.late_join_rows_by_batch(spark, sf001),
-                     duck_rows(sf001, plans.LATE_JOIN_ROWS_BY_BATCH_SQL, ("grades", "salaries")))
-
-
 def test_dense_group_spreads_over_its_salts(spark):
     from pyspark.sql import functions as F
 

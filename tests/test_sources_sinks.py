@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 import tempfile
 import time
 from datetime import datetime, timedelta
@@ -13,11 +14,13 @@ from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
 from runnel.jobs import joins, wordcount
+from runnel.jobs.joins import late_row_counts
+from runnel.jobs.pay import watch_pay_board
 from runnel.operators.text import split_lines
 from runnel.operators.window_join import window_join_stream
 from runnel.sinks.text import read_text_output, write_rolling_text, write_rolling_text_batch
 from runnel.sources import pairs
-from runnel.sources.files import read_text_files, watch_text_files
+from runnel.sources.files import read_numbered_lines, read_text_files, watch_text_files
 
 
 def _write(path, data: bytes, mtime: float | None = None):
@@ -92,6 +95,40 @@ def test_lines_of_one_large_file_are_read_by_several_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_numbers_of_lines_that_several_tasks_read(spark):
+    root = tempfile.mkdtemp(prefix="numbered-", dir="/tmp")
+    large = b"".join(b"%d%s" % (i, b"\r\n" if i % 3 else b"\n\r") for i in range(1, 40_001))
+    _write(f"{root}/in/large.txt", large)
+    _write(f"{root}/in/b/small.txt", b"x\n\ny")
+    _write(f"{root}/in/empty.txt", b"")
+    _write(f"{root}/in/_part/hidden.txt", b"z")
+    _write(f"{root}/more/zip.txt.gz", gzip.compress(b"p\rq\n"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        got = {(r.rel_path, r.line_no): r.line for r in read_numbered_lines(spark, [f"{root}/in", f"{root}/more"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("b/small.txt", 1): "x", ("b/small.txt", 2): "", ("b/small.txt", 3): "y", ("zip.txt.gz", 1): "p", ("zip.txt.gz", 2): "q"}
+    assert got == want | {("large.txt", i + 1): line for i, line in enumerate(re.split("\r\n|\n|\r", large.decode())[:-1])}
+
+
+def test_files_move_away_once_read(spark):
+    root = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+
+    def run():
+        (watch_text_files(spark, [f"{root}/in"], archive=f"{root}/done").select("content").writeStream.format("parquet")
+         .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+    for i in range(4):
+        _write(f"{root}/in/day-{i}/{i}.txt", b"file %d" % i)
+        os.utime(f"{root}/in/day-{i}/{i}.txt", (10**9 - i, 10**9 - i))
+        run()
+    left = [name for *_, names in os.walk(f"{root}/in") for name in names if name.endswith(".txt")]
+    assert len(left) < 4 and sum(len(names) for *_, names in os.walk(f"{root}/done")) >= 4 - len(left)
+    assert_same_rows(spark.read.parquet(f"{root}/out"), [(f"file {i}",) for i in range(4)])
+
+
 def _count_words(spark, root, folder, checkpoint):
     wordcount.word_count_job(spark, [f"{root}/{folder}"], f"{root}/out", discovery_interval="1 second",
                              checkpoint=f"{root}/{checkpoint}", available_now=True).awaitTermination()
@@ -188,12 +225,31 @@ def test_stream_join_drops_late_rows(spark, salted):
         s = spark.readStream.schema("name string, ts timestamp, salary bigint").parquet(f"{root}/s")
         hot = spark.createDataFrame([("tom", 3)], "name string, salts int") if salted else None
         joined = window_join_stream(g, s, ["name"], "ts", "ts", size_ms=2000, hot_keys=hot)
-        (joined.writeStream.format("parquet").option("path", f"{root}/out")
-         .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start().awaitTermination())
+        query = (joined.writeStream.format("parquet").option("path", f"{root}/out")
+                 .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+        query.awaitTermination()
+    # The last batch brings one row whose window is over.
+    assert [(n, dropped) for _, _, n, dropped in late_row_counts(query)] == [(3, 1)]
     got = spark.read.parquet(f"{root}/out").select("grade", "salary")
     assert_same_rows(got, [(1, 100), (1, 200), (2, 100), (2, 200), (3, 300), (5, 600), (1, 600), (2, 600)])
 
 
+def test_joined_pairs_are_counted_per_minute(spark):
+    root = tempfile.mkdtemp(prefix="board-", dir="/tmp")
+    at = lambda s: T0 + timedelta(seconds=s)
+    # Two pairs in the first minute, one of them late by 100 s; one in the second; a row too late to count; later rows that end both streams.
+    grades = [[("tom", 1, at(1), at(1)), ("tom", 2, at(61), at(62))], [("tom", 1, at(1), at(101)), ("tom", 3, at(1), at(200))], [("end of grades", 0, at(900), at(900))]]
+    salaries = [[("tom", 100, at(0), at(1)), ("tom", None, at(60), at(63))], [("ann", 5, at(100), at(100))], [("end of salaries", 0, at(900), at(900))]]
+    for batch in zip(grades, salaries):
+        streams = []
+        for rows, value in zip(batch, ("grade", "salary")):
+            schema = f"name string, {value} int, ts timestamp, arrived_at timestamp"
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/{value}")
+            streams.append(spark.readStream.schema(schema).parquet(f"{root}/{value}"))
+        watch_pay_board(*streams, f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{root}/out"), [(at(0), 1, 2, 100.0), (at(60), 2, 1, None)])
+
+
 def test_rate_pairs_stream(spark):
     stream = pairs.rate_pairs(spark, "salary", pairs.SALARY_MAX, rows_per_second=5)
     q = stream.writeStream.format("memory").queryName("rate_pairs_test").start()

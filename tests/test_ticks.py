@@ -108,7 +108,7 @@ def test_lone_carriage_returns_are_data(spark):
     import tempfile
 
     from runnel.functions.numbers import decimal_or_null, long_or_null
-    from runnel.jobs.ticks import tick_ingest_job
+    from runnel.jobs.ticks import outcome, tick_ingest_job
     from runnel.sinks.text import read_text_output
 
     df = spark.createDataFrame([("12",), ("12\r",), (" 9 ",)], "v string")
@@ -117,7 +117,10 @@ def test_lone_carriage_returns_are_data(spark):
     os.makedirs(f"{root}/in")
     with open(f"{root}/in/a.csv", "wb") as fh:
         fh.write(b"A\rB,1,2.5,30,POS\n\r\r\n\n")
-    tick_ingest_job(spark, f"{root}/in", f"{root}/out", f"{root}/bad", columns=["symbol", "ts", "price", "volume", "mediaStatus"])
+    tick_ingest_job(spark, f"{root}/in", f"{root}/out", f"{root}/table", columns=["symbol", "ts", "price", "volume", "mediaStatus"])
     assert [r.line for r in read_text_output(spark, f"{root}/out").collect()] == [
         "StockPrice(symbol=A\rB, ts=1, volume=30, price=2.5, mediaStatus=POS)"]
-    assert [(r.line_no, r.fields) for r in spark.read.parquet(f"{root}/bad").collect()] == [(2, 1)]
+    assert [tuple(r) for r in outcome(spark, f"{root}/table", "malformed").collect()] == [("a.csv", 2, "\r", 1)]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        tick_ingest_job(spark, f"{root}/in", f"{root}/out", f"{root}/table")
+    assert read_text_output(spark, f"{root}/out").count() == 1
