@@ -1,24 +1,27 @@
-"""Removal of lines that repeat an earlier line, up to one edited word.
+"""Removal of lines that repeat an earlier line, up to one edited letter.
 
-The deletion neighbourhood of a line holds the line and every version of it with one word taken out.
-Two lines are within one edit when their neighbourhoods meet: both without the word at the same
-place (one was replaced), or one whole and the other without a word (one was added). Variants are
-hashed and meet in aggregates that keep the earliest line, so no pairs are built.
+The deletion neighbourhood of a line holds the line and every version of it with one letter taken out.
+Two lines are within one edit when their neighbourhoods meet: both without the letter at the same place
+(one was replaced), or one whole and the other without a letter (one was added). Variants are hashed and
+meet in aggregates that keep the earliest line; the edit distance of each line to that one is then verified.
 
-Only lines that share a head or a tail with another line get their variants listed: one edit leaves
-the first or the last quarter of the words as it was, so no near line is lost by that.
+Only lines that share half of their text with another line get their variants listed: one edit leaves the
+first or the last half as it was, so no near line is lost by that.
 
-Short lines are compared as a whole only, since one word is much of what they say. In scripts written
-without spaces each character stands as a word and counts as half of one.
+Short lines are compared as a whole only, since one letter is much of what they say, and lines with other
+digits never count as near. In scripts written without spaces each character counts as half a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.llm.common import Stages, whole_text
@@ -30,69 +33,109 @@ MIN_WORDS = 5
 # Lines under both bounds, such as a brace or the last word of a paragraph, repeat by chance and stay.
 REPEAT_WORDS, REPEAT_LETTERS = 3, 12
 # Chinese, Japanese, Thai, Lao, Burmese and Khmer.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]"
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+# Variants are made at once for lines of about so many letters in all.
+_LETTERS = 1 << 18
 
 
-def _words(line: Column) -> Column:
-    """The line's words in lower case; characters of scripts without spaces are words of their own."""
-    # Those characters take three bytes or more, so most lines need no search for them.
-    wide = F.octet_length(line) >= F.length(line) + 2
-    parted = F.when(wide, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
-    return F.filter(F.split(F.lower(parted), r"\s+"), lambda w: w != "")
+def normal(line: str) -> str:
+    """The line in lower case with single spaces."""
+    return " ".join(line.lower().split())
 
 
-def _length(line: Column, words: Column) -> Column:
-    """How many words the line is long, with two characters of a script without spaces for one."""
-    wide = F.octet_length(line) >= F.length(line) + 2
-    return F.size(words) - F.when(wide, F.regexp_count(line, F.lit(UNSPACED))).otherwise(0) / 2
+def _words(line: str) -> float:
+    """How many words a normal line is long, with two characters of a script without spaces for one."""
+    unspaced = 0 if line.isascii() else len(UNSPACED.findall(line))
+    return line.count(" ") + 1 - bool(unspaced) + unspaced / 2 if line else 0
 
 
-def _halves(words: Column, n: Column) -> Column:
-    """Hashes of the line's head and tail of 2^k words, the largest with two of them in the line.
+def _halves(line: str) -> list[int]:
+    """Hashes of the line's first and last half. Of two lines one edit apart, one half of either is the same.
 
-    A line of exactly 2^k words also gives those that a line with one word less would.
+    A line also gives the halves of lines that are shorter by one.
     """
-    log = F.floor(F.log2(n.cast("double")))
-    sizes = F.when(F.pow(F.lit(2.0), log) == n, F.array(log - 1, log - 2)).otherwise(F.array(log - 1))
-    both = lambda p: F.array(F.xxhash64(F.slice(words, 1, p), F.lit("head")), F.xxhash64(F.slice(words, -p, p), F.lit("tail")))
-    return F.flatten(F.transform(sizes, lambda k: both(F.pow(F.lit(2.0), k).cast("int"))))
+    sizes = {len(line) // 2, (len(line) - 1) // 2}
+    return [xxhash.xxh64_intdigest(part, seed) for n in sizes for seed, part in enumerate((line[:n], line[len(line) - n:]), n << 1)]
+
+
+def _signed(hashes: list[int]) -> np.ndarray:
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
+def _seen(min_words: int):
+    """Texts to the lines in them that count, by hash; those long enough to be near another give their halves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, places, hashes, halves = [], [], [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                for place, line in enumerate(map(normal, text.split("\n"))):
+                    words = _words(line)
+                    if words >= min(min_words, REPEAT_WORDS) or sum(map(str.isalnum, line)) >= REPEAT_LETTERS:
+                        owner.append(i)
+                        places.append(place)
+                        hashes.append(xxhash.xxh64_intdigest(line))
+                        halves.append(_signed(_halves(line)) if words >= min_words else None)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(owner, pa.int64())) for c in ("id", "key")), pa.array(places, pa.int32()),
+                 pa.array(_signed(hashes)), pa.array(halves, pa.list_(pa.int64()))], ["id", "key", "no", "line", "halves"])
+    return run
+
+
+def _normal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.array([normal(t) for t in batch.column("text").to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("line"), texts, batch.column("first")], ["line", "text", "first"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines (`line`, `words` as hashes) to their variants; `gone` is the place of the missing word, or -1."""
+    """Lines (`line`, `text`, `first`) to their variants; `gone` is the place of the missing letter, or -1.
+
+    Lines with other digits say something else, however alike, so the digits are part of each variant.
+    """
     prints = Fingerprints()
     for batch in batches:
-        words = batch.column("words")
-        size = words.value_lengths().to_numpy()
-        end = np.cumsum(size)
-        start = end - size
-        prints.load(words.flatten().to_numpy().view(np.uint64))
-        owner = np.repeat(np.arange(len(size)), size)
-        at = np.arange(len(owner))
-        hashes = np.concatenate([prints.of(start, end), prints.without(start[owner], end[owner], at)])
-        lines = np.concatenate([np.arange(len(size)), owner])
-        gone = np.concatenate([np.full(len(size), -1), at - start[owner]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(gone), batch.column("line").take(pa.array(lines)), batch.column("first").take(pa.array(lines))],
-            ["variant", "gone", "line", "first"])
+        letters = np.cumsum([0, *pc.utf8_length(batch.column("text")).to_pylist()])
+        # Each cut falls where another `_LETTERS` are full.
+        cuts = [0, *(np.flatnonzero(np.diff(letters // _LETTERS)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            part = batch.slice(start, stop - start)
+            texts = part.column("text").to_pylist()
+            if not texts:
+                continue
+            digits = np.array([xxhash.xxh64_intdigest("".join(filter(str.isdigit, t))) for t in texts], np.uint64)
+            size = np.array([len(t) for t in texts])
+            end = np.cumsum(size)
+            begin = end - size
+            prints.load(np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
+            owner = np.repeat(np.arange(len(size)), size)
+            at = np.arange(len(owner))
+            lines = np.concatenate([np.arange(len(size)), owner])
+            hashes = np.concatenate([prints.of(begin, end), prints.without(begin[owner], end[owner], at)]) ^ digits[lines]
+            gone = np.concatenate([np.full(len(size), -1), at - begin[owner]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(gone, pa.int32()), part.column("line").take(pa.array(lines)), part.column("first").take(pa.array(lines))],
+                ["variant", "gone", "line", "first"])
 
 
 def _near_earlier(lines: DataFrame, stages: Stages) -> DataFrame:
-    """Hashes (`line`) of those lines (`line`, `words`, `first`) that are one edit from an earlier one."""
+    """Hashes (`line`) of those lines (`line`, `text`, `first`) that are one edit from an earlier one."""
     place = lines.schema["first"].dataType.simpleString()
-    variants = stages.keep(lines.mapInArrow(_variants, f"variant long, gone long, line long, first {place}"), "variants")
-    same = variants.groupBy("variant", "gone").agg(F.min("first").alias("first"))
-    whole = same.where("gone < 0").select("variant", F.col("first").alias("rival"))
-    cut = same.where("gone >= 0").groupBy("variant").agg(F.min("first").alias("rival"))
-    replaced = variants.where("gone >= 0").join(same.withColumnRenamed("first", "rival"), ["variant", "gone"])
+    variants = stages.keep(lines.mapInArrow(_variants, f"variant long, gone int, line long, first {place}"), "variants")
+    same = variants.groupBy("variant", "gone").agg(F.min(F.struct("first", "line")).alias("rival"), F.count("*").alias("n"))
+    whole = same.where("gone < 0").select("variant", "rival")
+    cut = same.where("gone >= 0").groupBy("variant").agg(F.min("rival").alias("rival"))
+    replaced = variants.where("gone >= 0").join(same.where("n > 1").drop("n"), ["variant", "gone"])
     longer = variants.where("gone >= 0").join(whole, "variant")
     shorter = variants.where("gone < 0").join(cut, "variant")
-    near = [d.where("rival < first").select("line") for d in (replaced, longer, shorter)]
-    return near[0].unionByName(near[1]).unionByName(near[2]).distinct()
+    pairs = [d.where("rival.first < first").select("line", F.col("rival.line").alias("other")) for d in (replaced, longer, shorter)]
+    pairs = stages.keep(pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct(), "pairs")
+    texts = lines.select("line", "text")
+    both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("earlier")), "other")
+    return both.where(F.levenshtein("text", "earlier", 1) >= 0).select("line").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with each line gone that equals an earlier line or is one edited word from it.
+    """The documents with each line gone that equals an earlier line or is one edited letter from it.
 
     Lines are parted by line feeds; words by white space, compared in lower case. Earlier means a
     smaller id, then a smaller line number; copies of a line inside one document count. Lines under
@@ -102,38 +145,33 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alike: what one keeps, the other keeps. Null ids come first.
     """
     stages = Stages(docs.sparkSession, "repeated-lines")
-    key = F.xxhash64(whole_text(text_col))
-    split = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(F.split(whole_text(text_col), "\n", -1)).alias("no", "text"))
-    # Cut before the lines become rows, each line is cut once however often its words are used.
-    cut = F.transform(F.split(whole_text(text_col), "\n", -1), lambda line: F.struct(line.alias("text"), _words(line).alias("words")))
-    lines = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.posexplode(cut).alias("no", "cut")).select("id", "key", "no", "cut.*")
-    lines = lines.withColumn("length", _length(F.col("text"), F.col("words")))
-    letters = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]"))
-    lines = lines.where((F.col("length") >= min(min_words, REPEAT_WORDS)) | (letters >= REPEAT_LETTERS))
-    lines = lines.withColumn("line", F.xxhash64("words")).withColumn("place", F.struct("id", "key", "no"))
-    seen = stages.keep(lines.select("line", "place", F.when(F.col("length") >= min_words, _halves(F.col("words"), F.size("words"))).alias("halves")), "seen")
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    lines = texts.mapInArrow(_seen(min_words), f"id {kind}, key long, no int, line long, halves array<long>")
+    seen = stages.keep(lines.select("line", F.struct("id", "key", "no").alias("place"), "halves"), "seen")
     first = stages.keep(seen.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "first")
     halves = first.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     close = halves.join(shared, "half", "left_semi").select("line").distinct()
     asked = stages.keep(first.join(close, "line", "left_semi").select("line", "first"), "asked")
-    # Each line is read where it first stands, so its words come once and only the asked lines are cut.
+    # Each line is read where it first stands, so its text comes once and only for the asked lines.
+    split = texts.select("id", "key", F.posexplode(F.split("text", "\n", -1)).alias("no", "text"))
     here = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("no") == F.col("first.no"))
-    found = split.join(asked, here).select("line", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"), "first")
+    # Of repeated rows the same line comes several times.
+    found = split.join(asked, here).select("line", "text", "first").dropDuplicates(["line"])
+    found = stages.keep(found.mapInArrow(_normal, found.schema), "found")
     near = stages.keep(_near_earlier(found, stages), "near")
 
     spare = first.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or n > 1").select("line", "first", "near")
     gone = (seen.select("line", "place").join(spare, "line").where("near or place <> first")
             .groupBy("place.id", "place.key").agg(F.collect_set("place.no").alias("_gone")))
     gone = stages.keep(gone.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_gone"), "gone")
-    # The split text takes the text's place in the join, so the lines are at hand for each lookup.
-    parted = docs.withColumn("_text_key", key).withColumn(text_col, F.split(text_col, "\n", -1))
-    joined = parted.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-    total = F.coalesce(F.size(text_col), F.lit(0))
-    left = F.array_except(F.sequence(F.lit(0), F.size(text_col) - 1), F.col("_gone"))
-    kept = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.transform(left, lambda i: F.get(text_col, i)))
-    counts = F.struct(total.cast("long").alias("total"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed"))
-    return joined.select(*[F.array_join(kept, "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns], counts.alias("_lines"))
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines"), F.xxhash64(whole_text(text_col)).alias("key"))
+    joined = packed.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("_gone"))
+    kept = F.when(F.col("_gone").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    counts = F.struct(F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("total"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed"))
+    return joined.select(*[(kept if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns], counts.alias("_lines"))
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

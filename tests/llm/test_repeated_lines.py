@@ -8,6 +8,9 @@ from runnel.llm.repeated_lines import remove_repeated_lines
 
 
 def near(a, b):
+    a, b = " ".join(a), " ".join(b)
+    if [c for c in a if c.isdigit()] != [c for c in b if c.isdigit()]:
+        return False
     if abs(len(a) - len(b)) > 1:
         return False
     if len(a) == len(b):
@@ -38,10 +41,8 @@ def test_equals_brute_force(spark):
     line = lambda: " ".join(rng.choices("alpha beta gamma delta epsilon zeta eta theta iota kappa".split(), k=rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 15, 16, 17, 33])))
     lines = [line() for _ in range(150)]
     for i in range(150):
-        words = lines[i].split()
-        at = rng.randrange(len(words))
-        words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [words[at]]])
-        lines.append(" ".join(words))
+        at = rng.randrange(len(lines[i]))
+        lines.append(lines[i][:at] + rng.choice(["", "q", "7", "xy", " "]) + lines[i][at + rng.randint(0, 1):])
     rng.shuffle(lines)
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 6))), "clash") for i in range(90)]
     rows += [(90, None, "clash"), (91, "", "clash"), (92, "\n\n", "clash"), (93, "x y z " * 20000, "clash"), (94, "A b  c d e\r\nf", "clash"), (95, "a b c d e", "clash")]
@@ -63,5 +64,15 @@ def test_short_lines_and_lines_without_spaces(spark):
     assert got == {1: rows[0][1], 2: "}\nthe end\n我喜欢狗\n明天天气好", 3: rows[2][1]}
 
 
+def test_lines_that_say_something_else_stay(spark):
+    # Made-up lines that differ in a word or a number.
+    lines = ["Invoice total for March is 120 euros", "Invoice total for March is 950 euros", "Invoice total for March is 951 euros",
+             "Do not take this medicine with alcohol", "Do always take this medicine with alcohol", "Do not take this medicine with alcohol!"]
+    df = spark.createDataFrame([(i, t, 0, 0, "") for i, t in enumerate(lines)], "doc_id long, text string, _key int, _gone int, lines string")
+    got = remove_repeated_lines(df)
+    assert got.columns == [*df.columns, "_lines"]
+    assert {r.doc_id for r in got.where("text <> ''").collect()} == {0, 1, 2, 3, 4}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
