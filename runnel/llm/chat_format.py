@@ -39,11 +39,23 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def role_line(role: str) -> str:
+    """The role on a line of its own, whatever it holds."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def read_role(line: str) -> str:
+    """Undoes `role_line`."""
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
+
+
 class PartVisitor:
     """Flattens one turn's parts to text and lists its attachments in order."""
 
     def __init__(self):
         self.pieces: list[str] = []
+        # Neighbouring text parts are escaped as one, as together they may spell a control string.
+        self.text = ""
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
@@ -52,7 +64,13 @@ class PartVisitor:
         getattr(self, f"visit_{kind}" if kind in ("text", "image", "audio") else "visit_document")(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part.get("text") or ""))
+        self.text += part.get("text") or ""
+
+    def content(self) -> str:
+        """All parts visited so far."""
+        self.pieces.append(escape(self.text))
+        self.text = ""
+        return "".join(self.pieces)
 
     def visit_image(self, part: dict) -> None:
         tiles = math.ceil((part.get("width") or 1) / TILE_PIXELS) * math.ceil((part.get("height") or 1) / TILE_PIXELS)
@@ -65,7 +83,8 @@ class PartVisitor:
         self._attach("document", part, (part.get("pages") or 1) * TOKENS_PER_PAGE)
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
-        self.pieces.append(f"<|{kind}_{len(self.attachments)}|>")
+        self.pieces += [escape(self.text), f"<|{kind}_{len(self.attachments)}|>"]
+        self.text = ""
         self.attachments.append({"type": kind, "uri": part.get("uri"), "tokens": tokens})
 
 
@@ -79,8 +98,8 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             visitor = PartVisitor()
             for part in parts or []:
                 visitor.visit(part or {})
-            head = f"{START}{escape(role or '').replace(chr(10), ' ')}\n"
-            content = "".join(visitor.pieces)
+            head = f"{START}{role_line(role or '')}\n"
+            content = visitor.content()
             texts.append(f"{head}{content}{END}")
             trained = role == TRAINED_ROLE
             starts.append(len(head) if trained else 0)
@@ -96,8 +115,9 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
     `formatted` is the turn's text. The loss counts on its characters from `loss_start` to `loss_end`
     (exclusive), which are an assistant's content and nothing for others. `attachments` lists `type`,
-    `uri` and `tokens` per placeholder. Null roles and parts are empty; line feeds in a role become
-    spaces; repeated rows are formatted each.
+    `uri` and `tokens` per placeholder. Null roles and parts are empty; repeated
+    rows are formatted each; texts of any length are kept whole; an empty table gives no rows; other
+    columns are not read.
     """
     return turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", F.col("parts").cast(PARTS).alias("parts")).mapInArrow(
         _format, "conv_id long, turn long, formatted string, loss_start long, loss_end long, attachments array<struct<type:string,uri:string,tokens:long>>")
@@ -129,7 +149,7 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 current, open_, n, chars, loss_chars, turns, loss = conv, True, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
             for body in text.split(START)[1:]:
                 role, _, content = body.removesuffix(END).partition("\n")
-                turns.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
+                turns.update(f"{read_role(role)}\n{unescape(content)}\n".encode())
                 n += 1
             trained = unescape(text[start:end])
             loss.update(trained.encode())

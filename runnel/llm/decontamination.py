@@ -3,11 +3,14 @@
 Words are reduced to a template: numbers, units and names become typed placeholders. Every window of
 `WINDOW` template words of a document is hashed and joined with those of the benchmark. The hash
 also covers which slots of the window hold equal values, so "3 and 3 make 6" matches "5 and 5 make
-10" but not "3 and 4 make 7". Case, punctuation and line breaks play no part.
+10" but not "3 and 4 make 7". Case, punctuation and line breaks play no part. Items shorter than a
+window are one window of their own length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from runnel.llm.common import Stages, whole_text
 from runnel.sources.tables import load_table
 
 WINDOW = 10
-# Windows with fewer literal words are too general to tell a leak from a table of numbers.
+# Shorter items are everyday phrases and not searched.
+LEAST_WORDS = 5
+# Templates with fewer literal words fit any table of numbers, so such windows must match word by word.
 LEAST_LITERAL = 5
 
 UNITS = """mm cm km kg mg lb lbs oz ml cl mph kmh hz khz mhz ghz kb mb gb tb kw kwh mw px pt
@@ -37,37 +42,47 @@ def _template(word: Column) -> Column:
             .when(word.isin(NAMES), "<name>").otherwise(word))
 
 
-def windows(texts: DataFrame, keep: list[str], text: str) -> DataFrame:
-    """The distinct template windows of each text as rows (`keep`, `window`), `window` being a hash."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{Nd}]+"), lambda w: w != "")
-    split = texts.select(*keep, words.alias("words")).where(F.size("words") >= WINDOW)
+def _words(text: str) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{Nd}]+"), lambda w: w != "")
+
+
+def windows(texts: DataFrame, keep: list[str], text: str, size: int = WINDOW) -> DataFrame:
+    """The template windows of `size` words of each text as rows (`keep`, `window`), `window` being a hash."""
+    split = texts.select(*keep, _words(text).alias("words")).where(F.size("words") >= size)
     typed = split.withColumn("typed", F.transform("words", _template))
     slots = F.zip_with("words", "typed", lambda w, t: F.when(w != t, w))
-    typed = typed.select(*keep, F.transform("typed", lambda w: F.xxhash64(w)).alias("ids"), F.when(F.exists(slots, lambda s: s.isNotNull()), slots).alias("slots"))
+    typed = typed.select(*keep, F.transform("typed", lambda w: F.xxhash64(w)).alias("ids"), "words", F.when(F.exists(slots, lambda s: s.isNotNull()), slots).alias("slots"))
 
     def window(i: Column) -> Column:
-        held = F.slice("slots", i, WINDOW)
+        held = F.slice("slots", i, size)
         places = F.transform(held, lambda s: F.array_position(held, s))
         literal = F.size(F.filter(held, lambda s: s.isNull())) >= LEAST_LITERAL
-        plain = F.xxhash64(F.slice("ids", i, WINDOW))
-        return F.when(F.col("slots").isNull(), plain).when(literal, F.xxhash64(plain, F.array_join(places, " ")))
+        plain = F.xxhash64(F.slice("ids", i, size))
+        exact = F.xxhash64(F.slice("words", i, size), F.lit("word by word"))
+        return F.when(F.col("slots").isNull(), plain).when(literal, F.xxhash64(plain, F.array_join(places, " "))).otherwise(exact)
 
-    starts = F.sequence(F.lit(1), F.size("ids") - WINDOW + 1)
-    return typed.select(*keep, F.explode(F.transform(starts, window)).alias("window")).where("window is not null")
+    starts = F.sequence(F.lit(1), F.size("ids") - size + 1)
+    return typed.select(*keep, F.explode(F.transform(starts, window)).alias("window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that hold part of a benchmark item (`item_id`, `text`).
 
     Returns one row per document and item: `id_col`, `text_key` (hash of the document's text),
-    `item_id`, `n_windows` (distinct shared windows) and `share` (of the item's windows). Null texts
-    and texts or items under `WINDOW` words share nothing; repeated rows count once; null ids stay.
+    `item_id`, `n_windows` (distinct shared windows) and `share` (of the item's windows). Null texts,
+    items under `LEAST_WORDS` words and texts shorter than an item's window share nothing; repeated rows
+    count once; null ids stay; empty tables give no rows. Texts are searched whole, however long. Other
+    columns are not read.
     """
-    items = Stages(docs.sparkSession, "decontamination").keep(
-        windows(benchmark, ["item_id"], "text").distinct().withColumnRenamed("window", "asked"), "items")
+    length = F.size(_words("text"))
+    short = [r.n for r in benchmark.select(length.alias("n")).where(F.col("n").between(LEAST_WORDS, WINDOW - 1)).distinct().collect()]
+    asked = reduce(DataFrame.unionByName, [windows(benchmark, ["item_id"], "text"), *(
+        windows(benchmark.where(length == n), ["item_id"], "text", n) for n in short)])
+    items = Stages(docs.sparkSession, "decontamination").keep(asked.distinct().withColumnRenamed("window", "asked"), "items")
     texts = docs.select(id_col, F.xxhash64(whole_text(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     # Spark broadcasts the items' windows while they are under its threshold and shuffles beyond.
-    shared = windows(texts, [id_col, "text_key"], "text").join(items, F.col("window") == F.col("asked"))
+    held = reduce(DataFrame.unionByName, [windows(texts, [id_col, "text_key"], "text", n) for n in (WINDOW, *short)])
+    shared = held.join(items, F.col("window") == F.col("asked"))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("n_item"))
     return (shared.groupBy(id_col, "text_key", "item_id").agg(F.countDistinct("window").alias("n_windows"))
             .withColumn("item", F.xxhash64("item_id")).join(sizes.select(F.xxhash64("item_id").alias("item"), "n_item"), "item")
@@ -77,7 +92,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that hold no part of a benchmark item, with all their columns."""
     leaked = find_leaks(docs, benchmark, id_col, text_col).select("text_key").distinct()
-    return docs.join(leaked, F.xxhash64(whole_text(text_col)) == F.col("text_key"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(whole_text(text_col)).alias("key"))
+    return rows.join(leaked, F.col("key") == F.col("text_key"), "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

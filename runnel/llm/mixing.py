@@ -112,8 +112,8 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     text = whole_text(text_col)
     level = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")) if name in docs.columns else F.lit("")
-    placed = docs.withColumn("_cell", F.struct(
-        level("source").alias("source"), level("lang").alias("lang"), topic_of(text).alias("topic"), token_count(text).alias("tokens")))
+    placed = docs.select(F.struct("*").alias("row"), F.struct(
+        level("source").alias("source"), level("lang").alias("lang"), topic_of(text).alias("topic"), token_count(text).alias("tokens")).alias("_cell"))
     stages = Stages(spark, "mixing")
     counted = stages.keep(placed.groupBy("_cell.source", "_cell.lang", "_cell.topic").agg(F.sum("_cell.tokens").alias("tokens")), "counts")
     cells = counted.select("*", *[F.col(d).alias(f"_{d}") for d in DIMENSIONS])
@@ -124,9 +124,10 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rates = stages.keep(fit_rates(cells, sample, stages).select(*[f"_{d}" for d in DIMENSIONS], F.col("rate").alias("_rate")), "rates")
     # Spark broadcasts the rates while they are under its threshold and shuffles beyond.
     placed = placed.join(rates, reduce(lambda a, b: a & b, [F.col(f"_cell.{d}") == F.col(f"_{d}") for d in DIMENSIONS]))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    own = F.xxhash64(F.lit(seed), F.col("row")[id_col], F.coalesce(F.col("row")[text_col], F.lit("")))
+    draw = F.pmod(own, F.lit(1 << 53)) / F.lit(float(1 << 53))
     mix = F.struct("_cell.source", "_cell.lang", "_cell.topic", "_cell.tokens", F.col("_rate").alias("rate")).alias("_mix")
-    return placed.where(draw < F.col("_rate")).select(*[docs[c] for c in docs.columns], mix)
+    return placed.where(draw < F.col("_rate")).select("row.*", mix)
 
 
 def _with_target(cells: DataFrame, targets: DataFrame, dimension: str) -> DataFrame:

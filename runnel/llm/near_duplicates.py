@@ -249,9 +249,9 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(docs)
     first = (classes.where("doc_id <=> class_id").groupBy("class_key", F.col("doc_id").alias("_id"))
              .agg(F.min("text_key").alias("_key")).select("_id", "_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.lower(whole_text("text"))))
-    kept = keyed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(F.lower(whole_text("text"))).alias("key"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

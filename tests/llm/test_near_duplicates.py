@@ -42,7 +42,7 @@ def corpus():
 
 def test_classes_equal_brute_force(spark):
     rows = corpus()
-    df = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, key string")
+    df = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, _key string")
     got = near_duplicate_classes(df).collect()
     assert len(got) == len(rows) + 1
     want = classes(rows)
