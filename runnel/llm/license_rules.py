@@ -35,7 +35,8 @@ apache-1.1    | apache        | apache(?: software)? licen[cs]e(?: v| version)?
 apache-1.0    | apache        | apache(?: software)? licen[cs]e(?: v| version)? ?1 0
 apache        | apache        | apache(?: software)? licen[cs]e
 mit-0         | mit           | mit no attribution(?: licen[cs]e)?
-mit           | mit           | (?:mit|expat)(?: x11)? licen[cs]e
+mit           | mit           | mit(?: x11)? licen[cs]e
+mit           | expat         | expat licen[cs]e
 x11           | x11           | x11 licen[cs]e
 bsd-4-clause  | bsd           | (?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?
 bsd-3-clause  | bsd           | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?
@@ -122,8 +123,11 @@ def _cells(table: str) -> list[list[str]]:
 
 
 def signature_rules() -> list[Rule]:
-    """Every licence name in every form, in order of level and then of the table."""
+    """SPDX identifiers as they are, then every licence name in every form, in order of level and then of the table."""
     rules = []
+    for label in dict.fromkeys(label for label, *_ in _cells(LICENSES)):
+        words = label.replace("-", " ").replace(".", " ")
+        rules.append(Rule(len(rules), 0, label, "spdx", 1.0, f"(?<= )(?:spdx licen[cs]e identifier {words})(?= )"))
     for level, confidence, form in _cells(FORMS):
         for label, keyword, name in _cells(LICENSES):
             pattern = f"(?<= )(?:{form.format(name=name)})(?= )"

@@ -37,6 +37,13 @@ def test_phrases_equal_plain_python(spark):
     assert labels[2] == labels[3] == labels[11] == ("", 0.0)
 
 
+def test_identifiers_and_names_without_the_usual_keyword(spark):
+    notices = {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+               "Released under the Expat License": "mit", "SPDX-License-Identifier: GPL-3.0": "gpl-3.0"}
+    got = scan_licenses(spark.createDataFrame([(n, n) for n in notices], "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in got.collect()} == notices
+
+
 def test_rules(spark):
     rules = signature_rules()
     assert len(rules) > 200
