@@ -1,4 +1,4 @@
-"""Reports over grades and salaries: pay by grade, and what each watermark delay would lose.
+"""Reports over grades and salaries: pay by grade, pay histories, source runs, and what each watermark delay would lose.
 
 Each query is a function of (spark, tables_dir).
 """
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.times import floor_time
-from runnel.jobs.pay import pay_by_grade_job
+from runnel.jobs.history import person_history_job
+from runnel.jobs.pay import pay_by_grade_job, pay_rows
+from runnel.operators import runs
 from runnel.operators.window_join import late_rows
 from runnel.plans.joins import LATE_JOIN_ROWS_SQL, WINDOW_MS
 from runnel.sources.tables import load_table, work_dir
@@ -26,6 +28,20 @@ def pay_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
                             f"{out}/matched", f"{out}/rejected")
 
 
+def person_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(name, valid_from, valid_to, grade, salary): the history table, written and read back."""
+    out = work_dir(spark, "person-history")
+    person_history_job(load_table(spark, tables_dir, "grades"), load_table(spark, tables_dir, "salaries"), f"{out}/history", f"{out}/rejected")
+    return spark.read.parquet(f"{out}/history")
+
+
+def source_runs(spark: SparkSession, tables_dir: str, gap_seconds: int = 30) -> DataFrame:
+    """(source, started, ended, records, repeats, unusable, late) for each time a source was running."""
+    rows = pay_rows(load_table(spark, tables_dir, "grades"), load_table(spark, tables_dir, "salaries"))
+    source = F.when(F.col("side") == "grade", "grades").otherwise("salaries")
+    return runs.source_runs(rows.withColumn("source", source), gap_seconds)
+
+
 def watermark_delay_report(spark: SparkSession, tables_dir: str, delays: Sequence[int] = DELAYS) -> DataFrame:
     """(delay_seconds, late_grades, late_salaries, pairs, lost_pairs) of the 2 s window join's stream.
 
@@ -88,3 +104,31 @@ SELECT CAST(delays.d AS INTEGER) AS delay_seconds,
        CAST((SELECT coalesce(sum(pairs), 0) FROM p WHERE p.d = delays.d) AS BIGINT) AS pairs,
        CAST((SELECT coalesce(sum(pairs - kept), 0) FROM p WHERE p.d = delays.d) AS BIGINT) AS lost_pairs
 FROM delays"""
+
+PERSON_HISTORY_SQL = """
+WITH r AS (
+  SELECT lower(trim(name)) AS name, ts, grade, NULL AS salary FROM (SELECT DISTINCT grade_id, name, grade, ts FROM grades)
+  WHERE name IS NOT NULL AND grade BETWEEN 1 AND 5
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(name)), ts ORDER BY grade_id DESC) = 1
+  UNION ALL
+  SELECT lower(trim(name)), ts, NULL, salary FROM (SELECT DISTINCT salary_id, name, salary, ts FROM salaries)
+  WHERE name IS NOT NULL AND salary BETWEEN 1 AND 10000
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(name)), ts ORDER BY salary_id DESC) = 1),
+e AS (SELECT name, ts, max(grade) AS grade, max(salary) AS salary FROM r GROUP BY ALL),
+h AS (SELECT name, ts, last_value(grade IGNORE NULLS) OVER w AS grade, last_value(salary IGNORE NULLS) OVER w AS salary
+      FROM e WINDOW w AS (PARTITION BY name ORDER BY ts)),
+p AS (SELECT * FROM h WINDOW w AS (PARTITION BY name ORDER BY ts)
+      QUALIFY row_number() OVER w = 1 OR grade IS DISTINCT FROM lag(grade) OVER w OR salary IS DISTINCT FROM lag(salary) OVER w)
+SELECT name, ts AS valid_from, lead(ts) OVER (PARTITION BY name ORDER BY ts) AS valid_to, grade, salary FROM p"""
+
+SOURCE_RUNS_SQL = """
+WITH r AS (
+  SELECT 'grades' AS source, grade_id AS id, ts, arrived_at, coalesce(name IS NOT NULL AND grade BETWEEN 1 AND 5, false) AS usable FROM grades
+  UNION ALL
+  SELECT 'salaries', salary_id, ts, arrived_at, coalesce(name IS NOT NULL AND salary BETWEEN 1 AND 10000, false) FROM salaries),
+g AS (SELECT *, epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER (PARTITION BY source ORDER BY arrived_at)) >= 30000000 AS begins FROM r),
+n AS (SELECT *, sum(CASE WHEN begins THEN 1 ELSE 0 END) OVER (PARTITION BY source ORDER BY arrived_at) AS run FROM g)
+SELECT source, min(arrived_at) AS started, max(arrived_at) AS ended, count(DISTINCT id) AS records, count(*) - count(DISTINCT id) AS repeats,
+       count(DISTINCT id) FILTER (NOT usable) AS unusable,
+       count(DISTINCT id) FILTER (epoch_us(arrived_at) - epoch_us(ts) > 2000000) AS late
+FROM n GROUP BY source, run"""

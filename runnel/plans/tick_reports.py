@@ -1,4 +1,4 @@
-"""Reports over typed ticks: the tick table, price bars and price moves after media ratings.
+"""Reports over typed ticks: the tick table, price bars, moves after media ratings, alerts, stocks alike.
 
 Each query is a function of (spark, tables_dir). Unlike the queries of `runnel.plans.ticks`, which
 take fields as read, these merge a symbol's spellings and count a tick sent twice once.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.jobs import ticks as jobs
+from runnel.operators import price_moves
 from runnel.operators import ticks as ops
 from runnel.plans.ticks import TICK_LINES_SQL
 from runnel.sources.tables import load_table, work_dir
@@ -39,6 +40,16 @@ def media_status_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("next_price") < F.col("price")).alias("downs"), F.avg(then / price - 1).alias("avg_change"))
 
 
+def price_alerts(spark: SparkSession, tables_dir: str, move: str = "0.05") -> DataFrame:
+    """(file_name, line_no, symbol, ts, base_price, price) each time a price moved by the share `move` within a day."""
+    return price_moves.price_alerts(_ticks(spark, tables_dir), move)
+
+
+def stocks_moving_together(spark: SparkSession, tables_dir: str, places: int = 10, min_hours: int = 10) -> DataFrame:
+    """(symbol, rank, other, hours, correlation): the stocks whose hourly price moves are most alike."""
+    return price_moves.moving_together(_ticks(spark, tables_dir), places, min_hours)
+
+
 # Reference SQL (DuckDB).
 TICK_TABLE_SQL = f"""
 WITH lines AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS k FROM ({TICK_LINES_SQL})),
@@ -88,3 +99,28 @@ FROM (SELECT date_trunc('hour', ts) AS hour_start, symbol, CAST(sum(price * volu
       FROM ({TICK_TABLE_SQL}) WHERE price > 0 AND volume > 0 GROUP BY ALL)
 WINDOW w AS (PARTITION BY hour_start ORDER BY turnover DESC, symbol)
 QUALIFY rank <= 10"""
+
+# Ticks are gone through one by one, each with the base price that holds before it.
+PRICE_ALERTS_SQL = f"""
+WITH RECURSIVE t AS MATERIALIZED (
+  SELECT *, CAST(ts AS DATE) AS day, row_number() OVER (PARTITION BY symbol, CAST(ts AS DATE) ORDER BY ts, file_name, line_no) AS n
+  FROM ({TICK_TABLE_SQL}) WHERE price > 0),
+walk AS (
+  SELECT symbol, day, n, file_name, line_no, ts, price AS base_price, price, false AS alert FROM t WHERE n = 1
+  UNION ALL
+  SELECT t.symbol, t.day, t.n, t.file_name, t.line_no, t.ts, b.base, t.price, abs(t.price - b.base) * 20 >= b.base
+  FROM (SELECT symbol, day, n, CASE WHEN alert THEN price ELSE base_price END AS base FROM walk) b
+  JOIN t ON t.symbol = b.symbol AND t.day = b.day AND t.n = b.n + 1)
+SELECT file_name, line_no, symbol, ts, base_price, price FROM walk WHERE alert"""
+
+STOCKS_MOVING_TOGETHER_SQL = f"""
+WITH m AS MATERIALIZED (
+  SELECT symbol, epoch_us(ts) // 3600000000 AS hour,
+         CAST(last(price ORDER BY ts, file_name, line_no) AS DOUBLE) / CAST(first(price ORDER BY ts, file_name, line_no) AS DOUBLE) - 1 AS move
+  FROM ({TICK_TABLE_SQL}) WHERE price > 0 GROUP BY ALL HAVING count(*) > 1),
+c AS (
+  SELECT a.symbol, b.symbol AS other, count(*) AS hours, round(corr(a.move, b.move), 6) AS correlation
+  FROM m a JOIN m b ON a.hour = b.hour AND a.symbol <> b.symbol GROUP BY ALL
+  HAVING count(*) >= 10 AND min(a.move) < max(a.move) AND min(b.move) < max(b.move))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, other) AS INTEGER) AS rank, other, hours, correlation
+FROM c WHERE correlation > 0 QUALIFY rank <= 10"""

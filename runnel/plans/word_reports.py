@@ -1,4 +1,4 @@
-"""Reports over the words of watched files: keywords per file and words that trend by day.
+"""Reports over the words of watched files: keywords per file, words that trend by day, standing phrases.
 
 Each query is a function of (spark, tables_dir) over the visible files of the `text_files` table.
 """
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from runnel.functions.text import word_pieces
 from runnel.functions.times import utc_date
-from runnel.operators.text import visible_files
-from runnel.plans.text import VISIBLE_FILES_SQL
+from runnel.operators import phrases
+from runnel.operators.text import split_lines, visible_files
+from runnel.plans.text import TOKENIZE_LINES_SQL, VISIBLE_FILES_SQL
 from runnel.sources.tables import load_table
 
 
@@ -59,6 +60,12 @@ def trending_words(spark: SparkSession, tables_dir: str, places: int = 10, days:
     return _top(scored, "day", "rise", places).select("day", "rank", "word", "cnt", "prev_cnt", "rise")
 
 
+def common_phrases(spark: SparkSession, tables_dir: str, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """(first, second, cnt, score): neighbouring words that occur together far more often than by chance."""
+    lines = split_lines(visible_files(load_table(spark, tables_dir, "text_files")))
+    return phrases.common_phrases(phrases.neighbouring_words(lines), min_count, min_score)
+
+
 # Reference SQL (DuckDB).
 _TOKENS_SQL = f"""
 SELECT file_id, CAST(modified_at AS DATE) AS day, word FROM (
@@ -81,3 +88,16 @@ r AS (SELECT c.day, c.word, c.cnt, CAST(coalesce(sum(p.cnt), 0) AS BIGINT) AS pr
 s AS (SELECT r.*, round(cnt / total - prev_cnt / prev_total, 9) AS rise FROM r JOIN b USING (day))
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS INTEGER) AS rank, word, cnt, prev_cnt, rise
 FROM s WHERE rise > 0 QUALIFY rank <= 10"""
+
+COMMON_PHRASES_SQL = f"""
+WITH t AS (SELECT word AS first, lead(word) OVER (PARTITION BY file_id, line_no ORDER BY pos) AS second FROM ({TOKENIZE_LINES_SQL})),
+c AS (SELECT first, second, count(*) AS cnt FROM t WHERE second IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, CAST(sum(cnt) OVER (PARTITION BY first) AS DOUBLE) AS a, CAST(sum(cnt) OVER (PARTITION BY second) AS DOUBLE) AS b,
+             CAST(sum(cnt) OVER () AS DOUBLE) AS n FROM c),
+s AS (SELECT first, second, cnt, a, b, n, 2 * (
+        cnt * ln(cnt * n / (a * b))
+        + CASE WHEN a > cnt THEN (a - cnt) * ln((a - cnt) * n / (a * (n - b))) ELSE 0 END
+        + CASE WHEN b > cnt THEN (b - cnt) * ln((b - cnt) * n / ((n - a) * b)) ELSE 0 END
+        + CASE WHEN n - a - b + cnt > 0 THEN (n - a - b + cnt) * ln((n - a - b + cnt) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+      FROM m WHERE cnt >= 5 AND cnt > a * b / n)
+SELECT first, second, cnt, score FROM s WHERE score >= 10.83"""

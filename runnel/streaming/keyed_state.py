@@ -1,4 +1,4 @@
-"""Running sums, counts and count windows per key over endless streams, in Spark's own state store.
+"""Running sums, counts, count windows and first rows per key over endless streams, in Spark's own state store.
 
 A call into the state store from Python takes about a millisecond, whatever it carries. So keys are dealt
 into groups by hash, and each group's state is read and written once per micro-batch for all its keys.
@@ -128,6 +128,31 @@ class _CountWindows(StatefulProcessor):
         pass
 
 
+class _FirstRows(StatefulProcessor):
+    """State: the keys seen so far."""
+
+    def __init__(self, order: list[str]):
+        self.order = order
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("seen", "keys array<string>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        seen = (self.state.get() or ([],))[0]
+        first = _earliest(pd.concat(rows), self.order)
+        new = first[~first["key"].isin(set(seen))]
+        if len(new):
+            self.state.update(([*seen, *new["key"]],))
+            yield new[["key", *self.order]]
+
+    def close(self) -> None:
+        pass
+
+
+def _earliest(rows: pd.DataFrame, order: list[str]) -> pd.DataFrame:
+    return rows.sort_values(order).drop_duplicates("key")
+
+
 def running_sum(stream: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "total", groups: int = GROUPS) -> DataFrame:
     """(keys…, order…, `out`) per row: the sum of `value` over the key's rows so far; nulls add 0.
 
@@ -163,3 +188,20 @@ def count_additions(stream: DataFrame, keys: Sequence[str], groups: int = GROUPS
     """
     counted = stream.select(_keyed(stream, keys)).mapInArrow(_occurrences, "key string, value long")
     return _unkeyed(_transform(counted, groups, _Additions(), "key string, before long, added long"), stream, keys, "before", "added")
+
+
+def first_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str], groups: int = GROUPS) -> DataFrame:
+    """(keys…, order…) of each key's first row, once ever.
+
+    Of a key's rows in one micro-batch the first by the `order` columns counts; it is picked in each task
+    before the shuffle, so a frequent key costs no more than others.
+    """
+    order = list(order)
+    rows = stream.select(_keyed(stream, keys), *order)
+
+    def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _earliest(batch, order)
+
+    found = _transform(rows.mapInPandas(earliest, rows.schema), groups, _FirstRows(order), rows.schema)
+    return _unkeyed(found, stream, keys, *order)

@@ -19,6 +19,11 @@ REPORTS = [
     (word_reports.trending_words, word_reports.TRENDING_WORDS_SQL),
     (pay_reports.pay_by_grade, pay_reports.PAY_BY_GRADE_SQL),
     (pay_reports.watermark_delay_report, pay_reports.WATERMARK_DELAY_REPORT_SQL),
+    (pay_reports.person_history, pay_reports.PERSON_HISTORY_SQL),
+    (pay_reports.source_runs, pay_reports.SOURCE_RUNS_SQL),
+    (tick_reports.price_alerts, tick_reports.PRICE_ALERTS_SQL),
+    (tick_reports.stocks_moving_together, tick_reports.STOCKS_MOVING_TOGETHER_SQL),
+    (word_reports.common_phrases, word_reports.COMMON_PHRASES_SQL),
 ]
 
 
