@@ -3,7 +3,7 @@
 Both tokenizers cut the same bytes. Wherever a token of each ends at the same byte, the text can be cut
 for both, which gives the smallest groups of tokens that cover the same bytes. The common ends are found
 by a galloping intersection: the shorter list of ends drives, and each of its ends is searched in the
-longer list from where the last search stopped, first in steps that double, then by halves. The ranks of
+longer list from where an earlier search stopped, first in steps that double, then by halves. The ranks of
 common ends in both lists give each group's tokens.
 
 Tokens of a group are linked. How many documents hold a link tells true counterparts from chance, so the
@@ -14,7 +14,6 @@ that count and look up each link once, however many of their documents hold it.
 from __future__ import annotations
 
 import os
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import sha256
@@ -76,27 +75,44 @@ def piece_model(model: bytes) -> Tokenizer:
     return lambda texts: processor.encode(texts, num_threads=1), pieces
 
 
-def common_ends(short: list[int], long: list[int]) -> tuple[list[int], list[int]]:
+def _places(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """For each value of `short` the first place in `long` with no smaller value.
+
+    Every eighth value is searched first, and the ones after it gallop from where it stopped, all at once.
+    """
+    low = np.repeat(_places(short[::8], long), 8)[:len(short)] if len(short) > 1 else np.zeros(len(short), np.int64)
+    high = low.copy()
+    behind, step = np.flatnonzero(long[low] < short), 1
+    while len(behind):
+        low[behind] = high[behind]
+        high[behind] = np.minimum(high[behind] + step, len(long) - 1)
+        behind = behind[long[high[behind]] < short[behind]]
+        step *= 2
+    apart = np.flatnonzero(high - low > 1)
+    while len(apart):
+        middle = (low[apart] + high[apart]) // 2
+        before = long[middle] < short[apart]
+        low[apart[before]] = middle[before]
+        high[apart[~before]] = middle[~before]
+        apart = apart[high[apart] - low[apart] > 1]
+    return high
+
+
+def common_ends(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranks in both ascending lists of the values they share. The last value of both must be the same."""
-    in_short, in_long = [], []
-    at, last = 0, len(long) - 1
-    for rank, end in enumerate(short):
-        if long[at] < end:
-            step = 1
-            while long[min(at + step, last)] < end:
-                at += step
-                step *= 2
-            at = bisect_left(long, end, at + 1, min(at + step, last))
-        if long[at] == end:
-            in_short.append(rank)
-            in_long.append(at)
-            at += 1
-    return in_short, in_long
+    places = _places(short, long)
+    found = np.flatnonzero(long[places] == short)
+    return found, places[found]
 
 
 def group_sizes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of either side in each group, from the lengths of the tokens in bytes."""
-    ends = np.cumsum(a).tolist(), np.cumsum(b).tolist()
+    """Tokens of either side in each group, from the lengths of the tokens in bytes.
+
+    Texts may lie one after another: both sides of a text are equally long, so no group reaches over its end.
+    """
+    if not len(a):
+        return a, b
+    ends = np.cumsum(a), np.cumsum(b)
     ranks = common_ends(*ends) if len(a) <= len(b) else common_ends(*ends[::-1])[::-1]
     return np.diff(ranks[0], prepend=-1), np.diff(ranks[1], prepend=-1)
 
@@ -157,15 +173,14 @@ class Aligner:
     def block(self, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
         """A column of results per name with an entry per text, the block's links, and how many texts hold each."""
         cut = [[np.array(ids, np.int64) for ids in pair] for pair in self.tokens(texts)]
-        sizes = [group_sizes(self.lengths[0][a], self.lengths[1][b]) if len(a) else (a, b) for a, b in cut]
         a, b = (np.concatenate([pair[i] for pair in cut]) for i in (0, 1))
-        size_a, size_b = (np.concatenate([pair[i] for pair in sizes]) for i in (0, 1))
-        groups = np.array([len(s) for s, _ in sizes])
-        document = np.repeat(np.arange(len(texts)), groups)
+        n_a, n_b = (np.array([len(pair[i]) for pair in cut]) for i in (0, 1))
+        size_a, size_b = group_sizes(self.lengths[0][a], self.lengths[1][b])
+        document = np.repeat(np.arange(len(texts)), n_a)[np.cumsum(size_a) - 1]
         pairs, owner, link, times = links(document, a, b, size_a, size_b)
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
         found = {
-            "n_a": [len(a) for a, _ in cut], "n_b": [len(b) for _, b in cut], "n_groups": groups,
+            "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(document, minlength=len(texts)),
             "n_links": np.bincount(document, size_a * size_b, len(texts)).astype(np.int64),
             "groups_sha256": self.digests(cut, a, b, size_a, size_b), "links": np.split(link, ends), "times": np.split(times, ends)}
         return found, pairs, np.bincount(link, minlength=len(pairs))

@@ -8,6 +8,7 @@ from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +29,7 @@ encode, _ = FIRST()
 @settings(deadline=None)
 def test_common_ends_equal_set_intersection(a, b):
     a, b = (sorted(s | {201}) for s in (a, b))
-    in_a, in_b = common_ends(a, b)
+    in_a, in_b = common_ends(np.array(a), np.array(b))
     assert [a[i] for i in in_a] == [b[i] for i in in_b] == sorted(set(a) & set(b))
 
 
