@@ -22,11 +22,12 @@ def common_phrases(pairs: DataFrame, min_count: int = 5, min_score: float = 10.8
     what one pair in a thousand reaches by chance. All totals come from the counts per pair, so the words
     themselves are shuffled once, counted beforehand in each task.
     """
-    counts = pairs.groupBy("first", "second").agg(F.count("*").alias("cnt"))
-    begins = counts.groupBy("first").agg(F.sum("cnt").cast("double").alias("a"))
+    # Said once here, as joins would add it to some uses of the counts only, which then could not share a shuffle.
+    counts = pairs.where("first is not null and second is not null").groupBy("first", "second").agg(F.count("*").alias("cnt"))
     ends = counts.groupBy("second").agg(F.sum("cnt").cast("double").alias("b"))
     total = counts.agg(F.sum("cnt").cast("double").alias("n"))
-    found = counts.where(F.col("cnt") >= min_count).join(begins, "first").join(ends, "second").withColumn("n", total.scalar())
+    begins = counts.groupBy("first").agg(F.sum("cnt").cast("double").alias("a")).withColumn("n", total.scalar())
+    found = counts.where(F.col("cnt") >= min_count).join(begins, "first").join(ends, "second")
     cnt, a, b, n = (F.col(c) for c in ("cnt", "a", "b", "n"))
     cells = ((cnt, a, b), (a - cnt, a, n - b), (b - cnt, n - a, b), (n - a - b + cnt, n - a, n - b))
     score = 2 * sum(F.when(seen > 0, seen * F.log(seen * n / (row * column))).otherwise(0.0) for seen, row, column in cells)
