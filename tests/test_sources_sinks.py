@@ -167,6 +167,18 @@ def test_salts_hold_as_long_as_the_checkpoint(spark):
     assert read_text_output(spark, f"{root}/out").count() == 12 * 12
 
 
+def test_stream_join_keeps_its_state_outside_the_heap(spark):
+    root = tempfile.mkdtemp(prefix="join-state-", dir="/tmp")
+    for side, col in (("g", "grade"), ("s", "salary")):
+        spark.createDataFrame([("tom", T0, 1)], f"name string, ts timestamp, {col} int").write.parquet(f"{root}/{side}")
+    g = spark.readStream.schema("name string, ts timestamp, grade int").parquet(f"{root}/g")
+    s = spark.readStream.schema("name string, ts timestamp, salary int").parquet(f"{root}/s")
+    query = joins.grade_salary_join_stream_job(g, s, f"{root}/out", f"{root}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert_same_rows(read_text_output(spark, f"{root}/out"), [("(tom,1,1)",)])
+
+
 def test_rolling_sink_rolls_and_reads_back(spark):
     root = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
     lines = [(f"line {i % 7}",) for i in range(100)]
