@@ -147,6 +147,19 @@ def test_watched_jobs_share_an_output(spark):
         wordcount.word_count_job(spark, [f"{root}/a"], f"{root}/out", discovery_interval="1 second")
 
 
+def test_no_task_per_new_file(spark):
+    root = tempfile.mkdtemp(prefix="many-", dir="/tmp")
+    for i in range(60):
+        _write(f"{root}/in/{i}.txt", b"a b")
+    query = wordcount.word_count_job(spark, [f"{root}/in"], f"{root}/out", discovery_interval="1 second",
+                                     checkpoint=f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 60
+    assert read_text_output(spark, f"{root}/out").count() == 120
+
+
 def test_half_written_marker_does_not_block_a_batch(spark):
     root = tempfile.mkdtemp(prefix="marker-", dir="/tmp")
     os.makedirs(f"{root}/_buckets/batch=none-0")
