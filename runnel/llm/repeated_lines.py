@@ -21,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runnel.llm.common import Stages, whole_text
+from runnel.llm.common import Stages, likely, whole_text
 from runnel.llm.fingerprints import Fingerprints
 from runnel.sources.tables import load_table
 
@@ -84,11 +84,11 @@ def _seen(min_words: int):
 def _normal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pa.array([normal(t) for t in batch.column("text").to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("line"), texts, batch.column("first")], ["line", "text", "first"])
+        yield pa.RecordBatch.from_arrays([batch.column("line"), texts, batch.column("rank")], ["line", "text", "rank"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines (`line`, `text`, `first`) to their variants; `gone` is the place of the missing letter, or -1.
+    """Lines (`text`, `rank`) to their variants; `gone` is the place of the missing letter, or -1.
 
     Lines with other digits say something else, however alike, so the digits are part of each variant.
     """
@@ -113,24 +113,24 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = np.concatenate([prints.of(begin, end), prints.without(begin[owner], end[owner], at)]) ^ digits[lines]
             gone = np.concatenate([np.full(len(size), -1), at - begin[owner]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(gone, pa.int32()), part.column("line").take(pa.array(lines)), part.column("first").take(pa.array(lines))],
-                ["variant", "gone", "line", "first"])
+                [pa.array(hashes.view(np.int64)), pa.array(gone, pa.int32()), part.column("rank").take(pa.array(lines))], ["variant", "gone", "rank"])
 
 
 def _near_earlier(lines: DataFrame, stages: Stages) -> DataFrame:
-    """Hashes (`line`) of those lines (`line`, `text`, `first`) that are one edit from an earlier one."""
-    place = lines.schema["first"].dataType.simpleString()
-    variants = stages.keep(lines.mapInArrow(_variants, f"variant long, gone int, line long, first {place}"), "variants")
-    same = variants.groupBy("variant", "gone").agg(F.min(F.struct("first", "line")).alias("rival"), F.count("*").alias("n"))
-    whole = same.where("gone < 0").select("variant", "rival")
-    cut = same.where("gone >= 0").groupBy("variant").agg(F.min("rival").alias("rival"))
-    replaced = variants.where("gone >= 0").join(same.where("n > 1").drop("n"), ["variant", "gone"])
-    longer = variants.where("gone >= 0").join(whole, "variant")
-    shorter = variants.where("gone < 0").join(cut, "variant")
-    pairs = [d.where("rival.first < first").select("line", F.col("rival.line").alias("other")) for d in (replaced, longer, shorter)]
-    pairs = stages.keep(pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct(), "pairs")
-    texts = lines.select("line", "text")
-    both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("earlier")), "other")
+    """Hashes (`line`) of those lines (`line`, `text`, `rank`) that are one edit from one of a smaller rank.
+
+    There are as many variants as letters, so they are shuffled once, by their hash, and carry little else.
+    """
+    variants = lines.mapInArrow(_variants, "variant long, gone int, rank long").repartition("variant")
+    by_place = Window.partitionBy("variant").orderBy("gone")
+    same, every = by_place.rangeBetween(Window.currentRow, Window.currentRow), by_place.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole, cut = F.col("gone") < 0, F.col("gone") >= 0
+    rivals = variants.select("rank", F.when(cut, F.min("rank").over(same)).alias("replaced"),
+                             F.when(cut, F.min(F.when(whole, F.col("rank"))).over(every)).alias("longer"),
+                             F.when(whole, F.min(F.when(cut, F.col("rank"))).over(every)).alias("shorter"))
+    pairs = rivals.where("least(replaced, longer, shorter) < rank").select("rank", F.explode(F.array("replaced", "longer", "shorter")).alias("other"))
+    pairs = stages.keep(pairs.where("other < rank").distinct(), "pairs")
+    both = pairs.join(lines, "rank").join(lines.select(F.col("rank").alias("other"), F.col("text").alias("earlier")), "other")
     return both.where(F.levenshtein("text", "earlier", 1) >= 0).select("line").distinct()
 
 
@@ -154,11 +154,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     close = halves.join(shared, "half", "left_semi").select("line").distinct()
     asked = stages.keep(first.join(close, "line", "left_semi").select("line", "first"), "asked")
+    # Ids rise along the sorted partitions, so one number says which line is earlier.
+    asked = stages.keep(asked.orderBy("first").withColumn("rank", F.monotonically_increasing_id()), "ranked")
     # Each line is read where it first stands, so its text comes once and only for the asked lines.
     split = texts.select("id", "key", F.posexplode(F.split("text", "\n", -1)).alias("no", "text"))
+    split = likely(split, [F.col(c) for c in ("id", "key", "no")], asked, [F.col("first")[c] for c in ("id", "key", "no")])
     here = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("no") == F.col("first.no"))
     # Of repeated rows the same line comes several times.
-    found = split.join(asked, here).select("line", "text", "first").dropDuplicates(["line"])
+    found = split.join(asked, here).select("line", "text", "rank").dropDuplicates(["line"])
     found = stages.keep(found.mapInArrow(_normal, found.schema), "found")
     near = stages.keep(_near_earlier(found, stages), "near")
 
@@ -166,8 +169,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = (seen.select("line", "place").join(spare, "line").where("near or place <> first")
             .groupBy("place.id", "place.key").agg(F.collect_set("place.no").alias("_gone")))
     gone = stages.keep(gone.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_gone"), "gone")
-    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines"), F.xxhash64(whole_text(text_col)).alias("key"))
-    joined = packed.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("key"))
+    joined = packed.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left").select(
+        "row", "_gone", F.split(F.col("row")[text_col], "\n", -1).alias("lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("_gone"))
     kept = F.when(F.col("_gone").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
     counts = F.struct(F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("total"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from runnel.llm.common import Stages, likely
 from runnel.llm.repeated_lines import remove_repeated_lines
 
 
@@ -76,3 +79,25 @@ def test_lines_that_say_something_else_stay(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_stores_no_row_per_letter(spark, monkeypatch):
+    rows, keep = [], Stages.keep
+
+    def counted(self, df, name):
+        table = keep(self, df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Stages, "keep", counted)
+    # Made-up lines of 200 words that differ in their last letter.
+    df = spark.createDataFrame([(i, "some words " * 100 + chr(97 + i)) for i in range(20)], "doc_id long, text string")
+    assert [r.doc_id for r in remove_repeated_lines(df).where("text <> ''").collect()] == [0]
+    assert max(rows) <= 60
+
+
+def test_likely_rows_hold_all_wanted_and_few_others(spark):
+    rows = spark.range(20000).withColumn("text", F.lit("x"))
+    found = likely(rows, [F.col("id")], spark.range(0, 20000, 100).select(F.col("id").alias("other")), [F.col("other")])
+    ids = {r.id for r in found.collect()}
+    assert found.columns == ["id", "text"] and ids >= set(range(0, 20000, 100)) and len(ids) < 210
