@@ -31,6 +31,8 @@ from runnel.sources.tables import load_table
 # A tokenizer: a function from texts to the token ids of a space and the text, and the bytes of each id.
 Tokenizer = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
 BLOCK_BYTES = 4 << 20
+# Aligning takes some 70 times the room of the text, so a block is made of parts. A longer text is a part of its own.
+PART_CHARS = 1 << 19
 # Lists of ids take many times the room of their text, so they are made for so much text at once.
 ENCODED_CHARS = 1 << 18
 # How byte-level vocabularies part texts before merging: endings, words, numbers, signs and white space.
@@ -146,6 +148,18 @@ def links(document: np.ndarray, a: np.ndarray, b: np.ndarray, size_a: np.ndarray
     return pairs, owner // max(len(pairs), 1), owner % max(len(pairs), 1), np.add.reduceat(times, first) if len(first) else times
 
 
+def _parts(texts: list[str], size: int) -> Iterator[list[str]]:
+    """The texts in runs of at most `size` characters; a longer text is alone."""
+    start = 0
+    while start < len(texts):
+        end, chars = start, 0
+        while end < len(texts) and (end == start or chars + len(texts[end]) <= size):
+            chars += len(texts[end])
+            end += 1
+        yield texts[start:end]
+        start = end
+
+
 class Aligner:
     """Aligns blocks of texts cut by two tokenizers."""
 
@@ -157,21 +171,24 @@ class Aligner:
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Token ids of both sides per text; none where a side doesn't give back the text's bytes."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= ENCODED_CHARS):
-                size += len(texts[end])
-                end += 1
-            part = texts[start:end]
+        for part in _parts(texts, ENCODED_CHARS):
             for text, *ids in zip(part, *(encode(part) for encode, _ in self.sides)):
                 data = b" " + text.encode()
                 whole = text and all(b"".join(map(pieces.__getitem__, i)) == data for i, (_, pieces) in zip(ids, self.sides))
                 yield ids if whole else ([], [])
-            start = end
 
     def block(self, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
         """A column of results per name with an entry per text, the block's links, and how many texts hold each."""
+        columns, pairs, documents = zip(*(self.part(part) for part in _parts(texts, PART_CHARS)))
+        every, place = np.unique(np.concatenate(pairs), return_inverse=True)
+        starts = np.cumsum([0, *map(len, pairs)])
+        for found, start in zip(columns, starts):
+            found["links"] = [place[start + link] for link in found["links"]]
+        merged = {name: [value for found in columns for value in found[name]] for name in columns[0]}
+        return merged, every, np.bincount(place, np.concatenate(documents), len(every)).astype(np.int64)
+
+    def part(self, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
+        """As `block`, all at once."""
         cut = [[np.array(ids, np.int64) for ids in pair] for pair in self.tokens(texts)]
         a, b = (np.concatenate([pair[i] for pair in cut]) for i in (0, 1))
         n_a, n_b = (np.array([len(pair[i]) for pair in cut]) for i in (0, 1))

@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from runnel.llm.token_alignment import align, byte_level_bpe, common_ends, piece_model
+from runnel.llm import token_alignment
+from runnel.llm.token_alignment import Aligner, align, byte_level_bpe, common_ends, piece_model
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 FIRST = partial(byte_level_bpe, (FOLDER / "byte_bpe_50k.json").read_text("utf-8"))
@@ -90,3 +91,22 @@ def test_empty_table_and_texts_without_tokens(spark):
     assert align(spark.createDataFrame([], "doc_id long, text string"), FIRST, SECOND).collect() == []
     got = align(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), FIRST, SECOND).collect()
     assert sorted(map(tuple, got)) == [(1, 0, 0, 0, 0, "", 0, 0), (2, 0, 0, 0, 0, "", 0, 0)]
+
+
+def test_blocks_are_aligned_in_parts_of_bounded_size(monkeypatch):
+    # Made-up texts that share most of their links.
+    texts = [f"The cat sat on the mat, {i} times. Größe" for i in range(60)] + ["", "word " * 100]
+    whole = Aligner(FIRST(), SECOND()).block(texts)
+    seen = []
+
+    class Watched(Aligner):
+        def digests(self, cut, *args):
+            seen.append(len(cut))
+            return super().digests(cut, *args)
+
+    monkeypatch.setattr(token_alignment, "PART_CHARS", 200)
+    found, pairs, documents = Watched(FIRST(), SECOND()).block(texts)
+    assert max(seen) < 10 and sum(seen) == len(texts)
+    assert pairs.tolist() == whole[1].tolist() and documents.tolist() == whole[2].tolist()
+    for name, values in whole[0].items():
+        assert [np.asarray(v).tolist() for v in found[name]] == [np.asarray(v).tolist() for v in values]
