@@ -16,10 +16,10 @@ def pay_periods(records: DataFrame, block_seconds: int = 3600) -> DataFrame:
 
     Of records of one kind, name and time the largest id counts. Each name's records are cut into blocks of
     time. What held at a block's start and when the next period after it begins come from one row per block,
-    so a very frequent name is spread over its blocks.
+    so a very frequent name is spread over its blocks. Records are shuffled by both, which serves all steps inside a block.
     """
-    events = records.groupBy("name", "ts").agg(
-        *[F.max_by("value", F.when(F.col("side") == k, F.col("id"))).alias(k) for k in KINDS]).withColumn("block", floor_time("ts", block_seconds))
+    dealt = records.select("name", "ts", "side", "id", "value", floor_time("ts", block_seconds).alias("block")).repartition("name", "block")
+    events = dealt.groupBy("name", "block", "ts").agg(*[F.max_by("value", F.when(F.col("side") == k, F.col("id"))).alias(k) for k in KINDS])
     blocks = events.groupBy("name", "block").agg(*[F.max_by(k, F.when(F.col(k).isNotNull(), F.col("ts"))).alias(k) for k in KINDS])
     of_name, inside = Window.partitionBy("name").orderBy("block"), Window.partitionBy("name", "block").orderBy("ts")
     earlier = of_name.rowsBetween(Window.unboundedPreceding, -1)

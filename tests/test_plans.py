@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from runnel.jobs.history import pay_periods
 from runnel.plans import joins, salaries, text, ticks
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -48,3 +49,9 @@ def test_visibility_filter_reaches_scan(spark, sf0001):
     plan = _plan(text.word_count(spark, sf0001))
     filters = [line for line in plan.splitlines() if "Filter" in line and "rel_path" in line]
     assert any("RLIKE" in line for line in filters), plan
+
+
+def test_pay_records_are_shuffled_by_name_and_block_alone(spark):
+    records = spark.createDataFrame([], "side string, id long, name string, value int, ts timestamp")
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(pay_periods(records)))
+    assert keys and not [k for k in keys if "ts#" in k], keys
