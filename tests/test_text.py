@@ -28,6 +28,15 @@ def test_split_lines_edges(spark):
                            (3, 1, ""), (4, 1, "x"), (4, 2, "")])
 
 
+def test_words_are_counted_before_they_leave_a_task(spark):
+    texts = ["a b  A\tb_1", "-İx Kelvin, K\u212a-", "", None, "Über 你好", "a " * 50_000]
+    files = _files(spark, [(i, "a.txt", text) for i, text in enumerate(texts)]).coalesce(1)
+    counts = ops.partial_word_counts(files)
+    want = {r.word: r.cnt for r in ops.word_count(ops.file_words(files)).collect()}
+    assert want["a"] == 50_002
+    assert_same_rows(counts, list(want.items()))
+
+
 def test_visible_files(spark):
     files = _files(spark, [(1, "a/b.txt", "x"), (2, "_staging/b.txt", "x"), (3, "a/.b.txt", "x"),
                            (4, "a_b/c.txt", "x"), (5, "a/b/_c.txt.gz", "x")])
