@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -55,3 +56,13 @@ def test_pay_records_are_shuffled_by_name_and_block_alone(spark):
     records = spark.createDataFrame([], "side string, id long, name string, value int, ts timestamp")
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(pay_periods(records)))
     assert keys and not [k for k in keys if "ts#" in k], keys
+
+
+def test_pay_records_are_shuffled_once(spark, tmp_path):
+    rows = [("grade", 1, "a", 1, datetime(2024, 1, 1)), ("salary", 1, "a", 9, datetime(2024, 1, 2))]
+    spark.createDataFrame(rows, "side string, id long, name string, value int, ts timestamp").write.parquet(f"{tmp_path}/records")
+    periods = pay_periods(spark.read.parquet(f"{tmp_path}/records"))
+    periods.collect()
+    plan = _plan(periods).split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert ["ReusedExchange" in line for line in shuffles].count(False) == 1, plan

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from conftest import duck_rows
 
+from runnel.jobs.history import pay_periods
 from runnel.operators import ticks as tick_ops
 from runnel.plans import pay_reports, tick_reports, word_reports
 
@@ -41,6 +43,26 @@ def test_report_equals_sql(spark, sf001, report, sql):
     assert got == _sorted(duck_rows(sf001, sql, ("text_files", "grades", "salaries", "tick_files")))
 
 
+def test_pay_periods_of_odd_records_equal_brute_force(spark):
+    rng, start = random.Random(5), datetime(2024, 1, 1)
+    rows = [(rng.choice(["grade", "salary"]), i, rng.choice(["often", "often", "rare", None]), rng.choice([1, 1, 2]), start + timedelta(minutes=10 * rng.randrange(300)))
+            for i in range(400)]
+    rows += rows[:50] + [("grade", 900, "once", 3, start), ("grade", 901, "never", 3, None)]
+    want = []
+    for name in ("often", "rare", "once"):
+        held, periods = {"grade": None, "salary": None}, []
+        of_name = [r for r in rows if r[2] == name and r[4]]
+        for at in sorted({r[4] for r in of_name}):
+            before = dict(held)
+            held |= {side: value for side, _, _, value, ts in sorted(of_name, key=lambda r: r[1]) if ts == at}
+            if held != before:
+                periods.append((at, held["grade"], held["salary"]))
+        ends = [p[0] for p in periods[1:]] + [None]
+        want += [(name, at, end, grade, salary) for (at, grade, salary), end in zip(periods, ends)]
+    got = pay_periods(spark.createDataFrame(rows, "side string, id long, name string, value int, ts timestamp"))
+    assert _sorted(got.collect()) == _sorted(want)
+
+
 def test_typed_ticks_of_odd_lines(spark):
     # Made-up tick files: an own column order after blank lines, repeats, and lines that are no ticks.
     files = spark.createDataFrame([
