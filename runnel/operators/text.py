Words: each line is split once, not twice

Symptom: new_words_stream_job spends most of its JVM CPU on cutting lines into words.
Evidence: tokenize() exploded an array made beforehand. Spark then filters by the array's size, and the plan ran lower() and the split a second time for every line.
Fix: The split is done inside the generator, for which Spark adds no such filter; whether a line starts with a separator is found by a short match. tokenize_lines uses the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1814 -> 1276 s, shuffle 1.46 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6793 -> 4513 s, shuffle 10.49 -> 8.16 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1684 -> 1459 s, shuffle 1.46 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -46,11 +46,11 @@ def tokenize(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("fil
     Splitting yields an empty piece only at the very start or end of a line, so a token's place is
     its array index, less one when the line starts with a separator.
     """
-    # The split and the leading-separator flag are computed once per line, before the explode;
-    # an expression beside a generator would run again for every token of the line.
-    split = lines.select(*keep, word_pieces(line).alias("_pieces"))
-    flagged = split.select(*keep, (F.element_at("_pieces", 1) == "").cast("int").alias("_lead"), "_pieces")
-    pieces = flagged.select(*keep, "_lead", F.posexplode("_pieces").alias("_pos", "word"))
+    # The text is split inside the generator: of an array made before it, Spark checks the size first, which
+    # splits each line a second time. What else is needed is found before, or it would run for every token.
+    lowered = lines.select(*keep, F.lower(line).alias("_text"))
+    flagged = lowered.select(*keep, "_text", F.col("_text").rlike(f"^{NON_WORD}").cast("int").alias("_lead"))
+    pieces = flagged.select(*keep, "_lead", F.posexplode(F.split("_text", NON_WORD, -1)).alias("_pos", "word"))
     return pieces.where(F.col("word") != "").select(
         *keep, (F.col("_pos") + 1 - F.col("_lead")).cast("int").alias("pos"), "word")
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from runnel.jobs.history import pay_periods
+from runnel.operators import text as ops
 from runnel.plans import joins, salaries, text, ticks
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -66,3 +67,8 @@ def test_pay_records_are_shuffled_once(spark, tmp_path):
     plan = _plan(periods).split("Initial Plan")[0]
     shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
     assert ["ReusedExchange" in line for line in shuffles].count(False) == 1, plan
+
+
+def test_lines_are_split_into_words_once(spark):
+    lines = spark.createDataFrame([], "file_id long, line_no long, line string")
+    assert _plan(ops.tokenize(lines)).count("split(") == 1
