First rows: tasks send each key about once

Symptom: new_words_stream_job shuffled 2.2 million rows to find some 31,000 new words.
Evidence: The first row of a key was picked in each Arrow batch of 10,000 rows alone, by way of pandas, so a common word left every batch again.
Fix: Rows are picked in Arrow, and what is left of many batches is picked over once more, 65,536 rows or so at a time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1814 -> 1276 s, shuffle 1.46 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6793 -> 4513 s, shuffle 10.49 -> 8.16 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 6.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1684 -> 1459 s, shuffle 1.46 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -12,7 +12,7 @@ by `maxFilesPerTrigger`) so that they fit. Null keys are a key of their own.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -150,7 +150,7 @@ class _FirstRows(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         seen = (self.state.get() or ([],))[0]
-        first = _earliest(pd.concat(rows), self.order)
+        first = pd.concat(rows).sort_values(self.order).drop_duplicates("key")
         new = first[~first["key"].isin(set(seen))]
         if len(new):
             self.state.update(([*seen, *new["key"]],))
@@ -160,10 +160,6 @@ class _FirstRows(StatefulProcessor):
         pass
 
 
-def _earliest(rows: pd.DataFrame, order: list[str]) -> pd.DataFrame:
-    return rows.sort_values(order).drop_duplicates("key")
-
-
 def running_sum(stream: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str = "total", groups: int = GROUPS) -> DataFrame:
     """(keys…, order…, `out`) per row: the sum of `value` over the key's rows so far; nulls add 0.
 
@@ -204,6 +200,27 @@ def count_additions(stream: DataFrame, keys: Sequence[str], groups: int = GROUPS
     return _unkeyed(_transform(counted, groups, _Additions(), "key string, before long, added long"), stream, keys, "before", "added")
 
 
+def _first_of_each(batches: list[pa.RecordBatch], order: Sequence[str]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in order])
+    places = pa.table({"key": rows["key"], "place": np.arange(len(rows))}).group_by("key").aggregate([("place", "min")])
+    return rows.take(places["place_min"]).combine_chunks().to_batches()
+
+
+def _thinned(order: Sequence[str], most: int = 1 << 16) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leaves each key's first row in a batch, and again in what is left of many batches, `most` rows or so at a time."""
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = []
+        for batch in batches:
+            left += _first_of_each([batch], order)
+            if sum(map(len, left)) >= most:
+                yield from _first_of_each(left, order)
+                left = []
+        if left:
+            yield from _first_of_each(left, order)
+
+    return thin
+
+
 def first_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str], groups: int = GROUPS) -> DataFrame:
     """(keys…, order…) of each key's first row, once ever.
 
@@ -212,10 +229,5 @@ def first_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str], gro
     """
     order = list(order)
     rows = stream.select(_keyed(stream, keys), *order)
-
-    def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _earliest(batch, order)
-
-    found = _transform(rows.mapInPandas(earliest, rows.schema), groups, _FirstRows(order), rows.schema)
+    found = _transform(rows.mapInArrow(_thinned(order), rows.schema), groups, _FirstRows(order), rows.schema)
     return _unkeyed(found, stream, keys, *order)

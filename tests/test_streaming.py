@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 from conftest import assert_same_rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,18 @@ def test_word_counts_and_windows_from_additions(spark):
     assert_same_rows(count(lambda rows: text_ops.further_windows(rows, 3, 2)), [("a", 1, 2), ("a", 2, 3), ("a", 3, 3), (None, 1, 2)])
 
 
+def test_first_rows_come_once_and_null_keys_too(spark):
+    batches = [[("a", 2, 0), ("a", 1, 0), ("a", 1, 0), (None, 3, 0)], [("a", 0, 0), ("b", None, 0), ("b", 5, 0), (None, 1, 0)]]
+    out = _replay(spark, lambda s: keyed_state.first_rows(s, ["key"], ["seq"], groups=2), batches=batches)
+    assert_same_rows(spark.read.parquet(out), [("a", 1), (None, 3), ("b", 5)])
+
+
+def test_first_rows_are_picked_from_all_batches_of_a_task():
+    batches = [pa.RecordBatch.from_pydict({"key": ["a", None, "a"], "seq": [4 - i, i, None]}) for i in range(3)]
+    left = pa.Table.from_batches(keyed_state._thinned(["seq"])(iter(batches)))
+    assert sorted(left.to_pylist(), key=str) == [{"key": "a", "seq": 2}, {"key": None, "seq": 0}]
+
+
 def test_count_windows_with_a_hot_key_equal_the_batch_operator(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot", f"k{i % 40}", None]), i, rng.choice([None, i, -i])) for i in range(9000)]
