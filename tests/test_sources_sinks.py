@@ -160,6 +160,23 @@ def test_no_task_per_new_file(spark):
     assert read_text_output(spark, f"{root}/out").count() == 120
 
 
+def test_small_files_share_tasks(spark):
+    root = tempfile.mkdtemp(prefix="small-", dir="/tmp")
+    for i in range(60):
+        _write(f"{root}/in/{i}.txt", b"a b")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        query = wordcount.windowed_word_count_job(spark, [f"{root}/in"], f"{root}/out", 3, 30, discovery_interval="1 second",
+                                                  checkpoint=f"{root}/checkpoint", available_now=True)
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 30
+    assert_same_rows(read_text_output(spark, f"{root}/out"), [("(a,3)",), ("(a,3)",), ("(b,3)",), ("(b,3)",)])
+
+
 def test_half_written_marker_does_not_block_a_batch(spark):
     root = tempfile.mkdtemp(prefix="marker-", dir="/tmp")
     os.makedirs(f"{root}/_buckets/batch=none-0")
